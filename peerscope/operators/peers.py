@@ -60,18 +60,24 @@ def ordinal(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket
     return joined.withColumn(alias, (F.col("__offset") + F.row_number().over(inner)).cast("long")).drop("__offset")
 
 
-def ordinal_global(df: DataFrame, order: Sequence[Column], bucket: Sequence[str], alias: str = "ordinal") -> DataFrame:
-    """Row number over the whole table, numbered bucket by bucket.
-
-    The window over bucket counts has no partition, but it sees one row per
-    bucket (for example per period and region), not the table.
+def ordinal_global(df: DataFrame, order: Sequence[Column], bucket: Sequence[str], sub_bucket: Sequence[str] = (), alias: str = "ordinal") -> DataFrame:
+    """Row number over the whole table in ``order``, numbered bucket by bucket.
+
+    ``bucket`` names the leading sort columns (for example period and
+    region); their order is the first ``len(bucket)`` entries of ``order``.
+    The window over bucket counts has no partition but sees one row per
+    bucket. Inside a bucket, rows are numbered by ``ordinal`` with
+    ``sub_bucket`` as its tie buckets.
     """
     tally = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy(*order[: len(bucket)]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tally.select(*bucket, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
+    offsets = tally.select(*bucket, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__base"))
     joined = join_keys(df, offsets, list(bucket), "left", list(bucket))
-    inner = Window.partitionBy(*bucket).orderBy(*order)
-    return joined.withColumn(alias, (F.col("__offset") + F.row_number().over(inner)).cast("long")).drop("__offset")
+    if sub_bucket:
+        numbered = ordinal(joined, bucket, order[len(bucket):], sub_bucket, "__within")
+    else:
+        numbered = joined.withColumn("__within", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order[len(bucket):])))
+    return numbered.withColumn(alias, (F.col("__base") + F.col("__within")).cast("long")).drop("__base", "__within")
 
 
 def means(df: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataFrame:
