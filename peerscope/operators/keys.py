@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,14 +35,16 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str] = ("loaded_at", "row_no")) -> DataFrame:
     """Keep, per key, the row with the greatest version tuple.
 
-    Implemented as ``max(struct(version..., rest...))`` per key, so Spark
-    reduces map-side before the shuffle and never sorts a group. Identical
-    repeats collapse to one row. A null key value is a key of its own.
+    Delivered keys are nearly unique (a few versions each), so map-side
+    partial aggregation would only add a sort. Instead rows are shuffled by
+    key once, the greatest version is found by a window over each key's few
+    rows, and rows tied on it, which are identical copies, collapse by a
+    distinct that reuses the same partitioning (no second shuffle). A null
+    key value is a key of its own.
     """
-    rest = [c for c in df.columns if c not in keys and c not in version]
-    best = F.max(F.struct(*[F.col(c) for c in version], *[F.col(c) for c in rest])).alias("__best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in (*version, *rest)]).select(*df.columns)
+    version_of = F.struct(*[F.col(c) for c in version])
+    newest = df.withColumn("__latest", F.max(version_of).over(Window.partitionBy(*keys)))
+    return newest.where(version_of == F.col("__latest")).select(*df.columns).distinct()
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], take: Sequence[str]) -> DataFrame:

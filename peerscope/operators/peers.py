@@ -43,40 +43,58 @@ def competition_rank(df: DataFrame, group: Sequence[str], score: str, alias: str
     return join_keys(df, ranks, [*group, score], "left", [*group])
 
 
-def ordinal(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Sequence[str], alias: str = "ordinal") -> DataFrame:
+BUCKET_WIDTH = 1024
+
+
+def rank_buckets(first: str, second: str | None = None, width: int = BUCKET_WIDTH) -> dict[str, Column]:
+    """Range buckets that follow an order starting with integer ranks ``first`` (then ``second``).
+
+    Bucket one is ``first div width`` (null when ``first`` is null); rows
+    with a null ``first`` are split again by ``second div width``. Sorted
+    ascending with nulls last, the buckets follow the row order, and each
+    holds at most ``width`` distinct leading ranks.
+    """
+    out = {"__b1": F.floor(F.col(first) / width)}
+    if second is not None:
+        out["__b2"] = F.when(F.col(first).isNull(), F.floor(F.col(second) / width))
+    return out
+
+
+def ordinal(df: DataFrame, group: Sequence[str], order: Sequence[Column], buckets: dict[str, Column], alias: str = "ordinal") -> DataFrame:
     """Row number 1..n within ``group`` by ``order``, without sorting a whole group.
 
-    ``bucket`` names the leading sort columns; their sort order is the first
-    ``len(bucket)`` entries of ``order``.
-    Rows are counted per (group, bucket); a window over those counts gives
-    each bucket's offset; a row window numbers rows inside one bucket only.
-    ``order`` must be the full ordering (bucket columns first) and total.
+    ``buckets`` maps names to expressions whose values, sorted ascending with
+    nulls last, follow ``order`` (for example ``rank_buckets``, or a prefix of
+    a text key). Rows are counted per (group, bucket); a window over those
+    counts (a few rows per group) gives each bucket's offset, which is joined
+    back (a broadcast when small); a row window then numbers rows inside one
+    bucket only, so a very large group is spread over many tasks.
+    ``order`` must be total within a group.
     """
-    tally = df.groupBy(*group, *bucket).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*group).orderBy(*order[: len(bucket)]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tally.select(*group, *bucket, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
-    joined = join_keys(df, offsets, [*group, *bucket], "left", [*group, *bucket])
-    inner = Window.partitionBy(*group, *bucket).orderBy(*order)
-    return joined.withColumn(alias, (F.col("__offset") + F.row_number().over(inner)).cast("long")).drop("__offset")
+    names = list(buckets)
+    tagged = df.select("*", *[e.alias(n) for n, e in buckets.items()])
+    tally = tagged.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy(*group).orderBy(*[F.col(n).asc_nulls_last() for n in names]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tally.select(*group, *names, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
+    joined = join_keys(tagged, offsets, [*group, *names], "left", [*group, *names])
+    inner = Window.partitionBy(*group, *names).orderBy(*order)
+    return joined.withColumn(alias, (F.col("__offset") + F.row_number().over(inner)).cast("long")).drop("__offset", *names)
 
 
-def ordinal_global(df: DataFrame, order: Sequence[Column], bucket: Sequence[str], sub_bucket: Sequence[str] = (), alias: str = "ordinal") -> DataFrame:
+def ordinal_global(df: DataFrame, order: Sequence[Column], bucket: Sequence[str], sub_buckets: dict[str, Column] | None = None, alias: str = "ordinal") -> DataFrame:
     """Row number over the whole table in ``order``, numbered bucket by bucket.
 
     ``bucket`` names the leading sort columns (for example period and
     region); their order is the first ``len(bucket)`` entries of ``order``.
     The window over bucket counts has no partition but sees one row per
-    bucket. Inside a bucket, rows are numbered by ``ordinal`` with
-    ``sub_bucket`` as its tie buckets.
+    bucket. Inside a bucket rows are numbered by ``ordinal`` with
+    ``sub_buckets``.
     """
     tally = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy(*order[: len(bucket)]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = tally.select(*bucket, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__base"))
     joined = join_keys(df, offsets, list(bucket), "left", list(bucket))
-    if sub_bucket:
-        numbered = ordinal(joined, bucket, order[len(bucket):], sub_bucket, "__within")
-    else:
-        numbered = joined.withColumn("__within", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order[len(bucket):])))
+    numbered = ordinal(joined, bucket, order[len(bucket):], sub_buckets or {}, "__within")
     return numbered.withColumn(alias, (F.col("__base") + F.col("__within")).cast("long")).drop("__base", "__within")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerscope.sources.ingest import FactsIngest, current_facts, current_panel, name_catalog
+from peerscope.session import run_dir
+from peerscope.sources.ingest import FactsIngest, choose_fact_versions, current_panel, name_catalog, split_fact_versions
 from peerscope.sources.tables import read_table
 
 
@@ -14,14 +16,28 @@ from peerscope.sources.tables import read_table
 class Inputs:
     """The delivered tables of one folder and the current tables derived from them.
 
-    Derived tables are plain lazy DataFrames built on first use; nothing is
-    read or computed until a plan using them runs an action.
+    The current panel and facts feed several branches of most plans. With
+    ``materialize`` (the default) each is computed once and written as a
+    Parquet table under the session's shared checkpoint folder, then read
+    back: the branches share one computation, keep column pruning and filter
+    pushdown, and a lost executor re-reads files instead of recomputing from
+    the raw deliveries. Without it they stay lazy.
     """
 
     spark: SparkSession
     tables_dir: str
+    materialize: bool = True
     _cache: dict = field(default_factory=dict)
 
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        if "__dir" not in self._cache:
+            self._cache["__dir"] = run_dir(self.spark, "current")
+        path = os.path.join(self._cache["__dir"], name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def raw(self, name: str) -> DataFrame:
         key = ("raw", name)
         if key not in self._cache:
@@ -32,13 +48,14 @@ class Inputs:
     def panel(self) -> DataFrame:
         """The current panel (one row per entity and period)."""
         if "panel" not in self._cache:
-            self._cache["panel"] = current_panel(self.raw("panel_scores"))
+            self._cache["panel"] = self._keep(current_panel(self.raw("panel_scores")), "panel")
         return self._cache["panel"]
 
     @property
     def facts_ingest(self) -> FactsIngest:
         if "facts" not in self._cache:
-            self._cache["facts"] = current_facts(self.raw("indicator_facts"))
+            chosen = self._keep(choose_fact_versions(self.raw("indicator_facts")), "fact_versions")
+            self._cache["facts"] = split_fact_versions(chosen)
         return self._cache["facts"]
 
     @property

@@ -15,7 +15,7 @@ from peerscope import schema
 from peerscope.functions.classes import class_status
 from peerscope.functions.text import has_text, region_code, trim_ws
 from peerscope.operators.keys import first_per_key, join_keys
-from peerscope.operators.peers import attach, competition_rank, group_sizes, guarded_median, means, ordinal
+from peerscope.operators.peers import attach, competition_rank, group_sizes, guarded_median, means, ordinal, rank_buckets
 from peerscope.operators.periods import calendar, previous_observation, with_prev_period
 
 DIMENSIONS = schema.DIMENSIONS
@@ -92,8 +92,8 @@ def indicator_detail(facts: DataFrame, names: DataFrame, panel: DataFrame) -> Da
     """Every current fact with its name, peer means, tie-broken rank and group size.
 
     The tie-broken rank orders a peer group by indicator rank, dimension
-    rank, name and id (ascending, nulls last); it is numbered per tie bucket
-    of the two ranks, so no task sorts a whole peer group.
+    rank, name and id (ascending, nulls last); it is numbered per range
+    bucket of the ranks, so no task sorts a whole peer group.
     """
     peer = ["period", "region", "dimension", "indicator"]
     named = join_keys(facts, names, ["indicator"], "left")
@@ -109,7 +109,7 @@ def indicator_detail(facts: DataFrame, names: DataFrame, panel: DataFrame) -> Da
             F.col("entity").asc_nulls_last(),
             F.col("entity_id").asc_nulls_last(),
         ],
-        ["rank_indicator", "rank_dimension"],
+        rank_buckets("rank_indicator", "rank_dimension"),
         "rank_tiebroken",
     )
     out = attach(out, group_sizes(panel), ["period", "region"])

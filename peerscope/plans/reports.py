@@ -17,7 +17,7 @@ from peerscope.functions.classes import class_label, movement, rank_band
 from peerscope.functions.formatting import num_text, rank_text, value_text
 from peerscope.functions.text import has_text, natural_key, region_code, sort_key, trim_ws
 from peerscope.operators.keys import join_keys
-from peerscope.operators.peers import attach, group_sizes, ordinal, ordinal_global
+from peerscope.operators.peers import attach, group_sizes, ordinal, ordinal_global, rank_buckets
 from peerscope.operators.periods import calendar, with_prev_period
 from peerscope.plans.catalog import scaled_facts
 from peerscope.plans.marts import dimension_blocks, indicator_peer_medians
@@ -33,14 +33,14 @@ def ranking_scan(panel: DataFrame) -> DataFrame:
 
     Order: period descending, then region, official rank, name and id
     ascending, nulls last. Rows are numbered per (period, region) bucket and
-    per rank tie inside it, so no task sorts the whole table.
+    per rank range inside it, so no task sorts the whole table.
     """
     named = panel.where(F.col("entity").isNotNull())
     order = [
         F.col("period").desc_nulls_last(), F.col("region").asc_nulls_last(), F.col("rank_region").asc_nulls_last(),
         F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last(),
     ]
-    out = ordinal_global(named, order, ["period", "region"], ["rank_region"])
+    out = ordinal_global(named, order, ["period", "region"], rank_buckets("rank_region"))
     return out.select(*PANEL_OUT[:13], "ordinal")
 
 
@@ -109,8 +109,7 @@ def filter_domains(panel: DataFrame) -> DataFrame:
         F.row_number().over(Window.partitionBy("period", "region").orderBy("subregion")).cast("long").alias("ordinal"),
     )
     names = panel.select("period", "region", F.col("entity").alias("value")).where(F.col("value").isNotNull()).distinct()
-    names = names.withColumn("__prefix", F.substring("value", 1, 2))
-    name_dom = ordinal(names, ["period", "region"], [F.col("__prefix").asc(), F.col("value").asc()], ["__prefix"], "ordinal")
+    name_dom = ordinal(names, ["period", "region"], [F.col("value").asc()], {"__prefix": F.substring("value", 1, 2)}, "ordinal")
     name_dom = name_dom.select(F.lit("entity").alias("domain"), "period", "region", "value", "ordinal")
     return period_dom.unionByName(region_dom).unionByName(sub_dom).unionByName(name_dom)
 
@@ -138,7 +137,7 @@ def overview_totals(panel: DataFrame) -> DataFrame:
 def region_leaderboard(summary: DataFrame) -> DataFrame:
     """Entity summary rows in official order per region, with class label and six rank bands."""
     order = [F.col("rank_region").asc_nulls_last(), F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last()]
-    ranked = ordinal(summary, ["period", "region"], order, ["rank_region"], "ordinal")
+    ranked = ordinal(summary, ["period", "region"], order, rank_buckets("rank_region"), "ordinal")
     return ranked.select(
         "entity_id", "entity", "period", "region", "subregion", "ordinal", "rank_region",
         class_label(F.col("size_class")).alias("class_label"),
