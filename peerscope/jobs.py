@@ -226,6 +226,11 @@ def plain_peer_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.plain_peer_median(_in(spark, tables_dir).facts)
 
 
+def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _in(spark, tables_dir)
+    return reports.indicator_coverage(i.facts, i.panel)
+
+
 def best_dimension_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.best_dimension_rank(_in(spark, tables_dir).facts)
 

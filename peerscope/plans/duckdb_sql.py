@@ -316,6 +316,17 @@ SELECT 'indicator', period, region, dimension, indicator, median(score_indicator
 FROM current_facts GROUP BY period, region, dimension, indicator
 """)
 
+INDICATOR_COVERAGE_SQL = with_base("""
+, counts AS (
+  SELECT period, region, dimension, indicator, count(DISTINCT entity_id) AS fact_entities,
+    count(DISTINCT CASE WHEN score_indicator IS NOT NULL THEN entity_id END) AS scored_entities,
+    count(DISTINCT CASE WHEN raw_value IS NOT NULL THEN entity_id END) AS raw_entities
+  FROM current_facts GROUP BY ALL)
+SELECT c.period, c.region, c.dimension, c.indicator, s.group_size, c.fact_entities, c.scored_entities, c.raw_entities,
+  CASE WHEN s.group_size > 0 THEN c.scored_entities / s.group_size END AS score_coverage, c.scored_entities >= 2 AS has_stored_median
+FROM counts c LEFT JOIN sizes s ON c.period = s.period AND c.region IS NOT DISTINCT FROM s.region
+""").replace("\n, counts", ",\ncounts", 1)
+
 BEST_DIMENSION_RANK_SQL = with_base("SELECT period, region, dimension, entity, min(rank_dimension) AS rank FROM current_facts GROUP BY ALL")
 
 LARGEST_PEER_GROUP_SQL = with_base("""
@@ -531,6 +542,7 @@ QUERY_SQL: dict[str, str] = {
     "peer_group_trend": PEER_GROUP_TREND_SQL,
     "plain_peer_median": PLAIN_PEER_MEDIAN_SQL,
     "best_dimension_rank": BEST_DIMENSION_RANK_SQL,
+    "indicator_coverage": INDICATOR_COVERAGE_SQL,
     "largest_peer_group": LARGEST_PEER_GROUP_SQL,
     "overview_totals": OVERVIEW_TOTALS_SQL,
     "region_overview": REGION_OVERVIEW_SQL,

@@ -267,6 +267,29 @@ def plain_peer_median(facts: DataFrame) -> DataFrame:
     return dim.unionByName(ind)
 
 
+def indicator_coverage(facts: DataFrame, panel: DataFrame) -> DataFrame:
+    """How much of each peer group an indicator's statistics rest on.
+
+    Per (period, region, dimension, indicator) of the current facts: the
+    region's group size in the panel, the entities with a fact, with a score
+    and with a raw value, the share of the group that has a score, and
+    whether a stored median exists (at least two entities with a score).
+    One aggregation over the facts, with the group sizes joined back.
+    """
+    peer = ["period", "region", "dimension", "indicator"]
+    counts = facts.groupBy(*peer).agg(
+        F.count_distinct("entity_id").alias("fact_entities"),
+        F.count_distinct(F.when(F.col("score_indicator").isNotNull(), F.col("entity_id"))).alias("scored_entities"),
+        F.count_distinct(F.when(F.col("raw_value").isNotNull(), F.col("entity_id"))).alias("raw_entities"),
+    )
+    out = attach(counts, group_sizes(panel), ["period", "region"])
+    share = F.when(F.col("group_size") > 0, F.col("scored_entities") / F.col("group_size"))
+    return out.select(
+        *peer, "group_size", "fact_entities", "scored_entities", "raw_entities", share.alias("score_coverage"),
+        (F.col("scored_entities") >= 2).alias("has_stored_median"),
+    )
+
+
 def best_dimension_rank(facts: DataFrame) -> DataFrame:
     """Best (smallest) dimension rank per period, region, dimension and entity name."""
     return facts.groupBy("period", "region", "dimension", "entity").agg(F.min("rank_dimension").alias("rank"))
