@@ -29,8 +29,9 @@ from peerscope.streaming import upsert
 DEFAULT_AS_OF = "2020-12-31 23:59:59.999999"
 
 
-def _in(spark: SparkSession, tables_dir: str) -> Inputs:
-    return Inputs(spark, tables_dir)
+def _in(spark: SparkSession, tables_dir: str, *keep: str) -> Inputs:
+    """The inputs of one job; ``keep`` names the current tables its plan reads more than once."""
+    return Inputs(spark, tables_dir, frozenset(keep))
 
 
 # ---------------------------------------------------------------- ingest and sources
@@ -45,7 +46,7 @@ def panel_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current facts and the quarantine of fractional-rank keys; return the facts."""
     root = run_dir(spark, "facts_ingest")
-    ingest = _in(spark, tables_dir).facts_ingest
+    ingest = _in(spark, tables_dir, "facts").facts_ingest
     write_table(ingest.quarantine, os.path.join(root, "quarantine"))
     write_table(ingest.facts, os.path.join(root, "facts"))
     return spark.read.parquet(os.path.join(root, "facts"))
@@ -71,18 +72,18 @@ def mart_or_base_scan(spark: SparkSession, tables_dir: str, mart_path: str | Non
     written = read_table_if_present(spark, path)
     if written is not None:
         return written
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     return marts.indicator_detail(i.facts, i.names, i.panel)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_full_refresh(spark, _in(spark, tables_dir), run_dir(spark, "refresh"))
+    return run_full_refresh(spark, _in(spark, tables_dir, "facts"), run_dir(spark, "refresh"))
 
 
 # ---------------------------------------------------------------- marts
 
 def entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel")
     return marts.entity_summary(i.panel, i.facts, i.predictions)
 
 
@@ -92,7 +93,7 @@ def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     return marts.indicator_detail(i.facts, i.names, i.panel)
 
 
@@ -101,7 +102,7 @@ def region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranking_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel")
     return marts.ranking_movement(i.panel, i.predictions)
 
 
@@ -110,11 +111,11 @@ def peer_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_cut_metric_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.multi_cut_metric_ranking(_in(spark, tables_dir).panel)
+    return marts.multi_cut_metric_ranking(_in(spark, tables_dir, "panel").panel)
 
 
 def indicator_peer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.indicator_peer_medians(_in(spark, tables_dir).facts)
+    return marts.indicator_peer_medians(_in(spark, tables_dir).facts, collapse_repeats=False)
 
 
 def size_class_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,12 +198,12 @@ def indicator_direction_resolution(spark: SparkSession, tables_dir: str) -> Data
 
 
 def unit_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     return catalog.unit_scaling(i.facts, i.catalog)
 
 
 def report_formatting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     return catalog.report_formatting(i.facts, i.catalog)
 
 
@@ -218,12 +219,12 @@ def name_fold_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def peer_group_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = _in(spark, tables_dir).panel
+    panel = _in(spark, tables_dir, "panel").panel
     return reports.peer_group_trend(marts.peer_group_history(panel), panel)
 
 
 def plain_peer_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plain_peer_median(_in(spark, tables_dir).facts)
+    return reports.plain_peer_median(_in(spark, tables_dir, "facts").facts)
 
 
 def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +237,7 @@ def best_dimension_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def largest_peer_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel")
     return reports.largest_peer_group(i.panel, i.facts)
 
 
@@ -249,17 +250,17 @@ def region_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel")
     return reports.region_leaderboard(marts.entity_summary(i.panel, i.facts, i.predictions))
 
 
 def entity_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel")
     return reports.entity_scorecard(i.panel, marts.entity_summary(i.panel, i.facts, i.predictions))
 
 
 def overall_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overall_rank_history(_in(spark, tables_dir).panel)
+    return reports.overall_rank_history(_in(spark, tables_dir, "panel").panel)
 
 
 def dimension_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +268,7 @@ def dimension_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel", "facts")
     return reports.dimension_rank_matrix(i.panel, marts.entity_summary(i.panel, i.facts, i.predictions), i.facts)
 
 
@@ -277,39 +278,39 @@ def dimension_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.indicator_profile(_in(spark, tables_dir).facts)
+    return reports.indicator_profile(_in(spark, tables_dir, "facts").facts)
 
 
 def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     labels = catalog.indicator_label_resolution(i.facts, i.catalog, i.names)
     return reports.indicator_rank_matrix(detail, labels)
 
 
 def indicator_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     return reports.indicator_rank_trend(marts.indicator_detail(i.facts, i.names, i.panel))
 
 
 def indicator_value_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     return reports.indicator_value_vs_median(i.facts, i.catalog)
 
 
 def current_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "facts")
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     return reports.current_indicators(detail, catalog.indicator_label_resolution(i.facts, i.catalog, i.names))
 
 
 def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel")
     return reports.top_movers(marts.ranking_movement(i.panel, i.predictions))
 
 
 def approx_peer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_peer_medians(_in(spark, tables_dir).facts)
+    return reports.approx_peer_medians(_in(spark, tables_dir).facts, collapse_repeats=False)
 
 
 def approx_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +342,7 @@ def latest_five_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _in(spark, tables_dir)
+    i = _in(spark, tables_dir, "panel", "facts")
     summary = marts.entity_summary(i.panel, i.facts, i.predictions)
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     labels = catalog.indicator_label_resolution(i.facts, i.catalog, i.names)

@@ -16,21 +16,22 @@ from peerscope.sources.tables import read_table
 class Inputs:
     """The delivered tables of one folder and the current tables derived from them.
 
-    The current panel and facts feed several branches of most plans. With
-    ``materialize`` (the default) each is computed once and written as a
+    ``keep`` names the derived tables ("panel", "facts") that a plan reads
+    in several branches. Each of those is computed once and written as a
     Parquet table under the session's shared checkpoint folder, then read
     back: the branches share one computation, keep column pruning and filter
     pushdown, and a lost executor re-reads files instead of recomputing from
-    the raw deliveries. Without it they stay lazy.
+    the raw deliveries. Tables read once stay lazy, so their computation is
+    fused into the plan that reads them.
     """
 
     spark: SparkSession
     tables_dir: str
-    materialize: bool = True
+    keep: frozenset = frozenset()
     _cache: dict = field(default_factory=dict)
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.materialize:
+    def _keep(self, df: DataFrame, name: str, table: str) -> DataFrame:
+        if table not in self.keep:
             return df
         if "__dir" not in self._cache:
             self._cache["__dir"] = run_dir(self.spark, "current")
@@ -48,13 +49,13 @@ class Inputs:
     def panel(self) -> DataFrame:
         """The current panel (one row per entity and period)."""
         if "panel" not in self._cache:
-            self._cache["panel"] = self._keep(current_panel(self.raw("panel_scores")), "panel")
+            self._cache["panel"] = self._keep(current_panel(self.raw("panel_scores")), "panel", "panel")
         return self._cache["panel"]
 
     @property
     def facts_ingest(self) -> FactsIngest:
         if "facts" not in self._cache:
-            chosen = self._keep(choose_fact_versions(self.raw("indicator_facts")), "fact_versions")
+            chosen = self._keep(choose_fact_versions(self.raw("indicator_facts")), "fact_versions", "facts")
             self._cache["facts"] = split_fact_versions(chosen)
         return self._cache["facts"]
 

@@ -57,19 +57,24 @@ def dimension_history(facts: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def previous_observation_ranks(facts: DataFrame) -> DataFrame:
-    """Each block's previous observed rank and period for the same entity, region and dimension."""
-    blocks = dimension_blocks(facts).select("entity_id", "period", "region", "dimension", "rank_dimension")
+def previous_observation_ranks(facts: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Each block's previous observed rank and period for the same entity, region and dimension.
+
+    ``blocks`` may pass already-built dimension blocks (for example a written
+    dimension history) instead of deriving them from ``facts`` again.
+    """
+    blocks = (dimension_blocks(facts) if blocks is None else blocks).select("entity_id", "period", "region", "dimension", "rank_dimension")
     return previous_observation(blocks, ["entity_id", "region", "dimension"], {"prev_period": "period", "prev_rank": "rank_dimension"})
 
 
-def entity_summary(panel: DataFrame, facts: DataFrame, predictions: DataFrame) -> DataFrame:
+def entity_summary(panel: DataFrame, facts: DataFrame, predictions: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Wide entity summary: panel, group size, size class and 18 dimension-rank columns.
 
     The dimension ranks are pivoted in one aggregation over the declared
     dimension list, so all 18 columns exist even when a dimension is absent.
+    ``blocks`` may pass already-built dimension blocks.
     """
-    prev = previous_observation_ranks(facts)
+    prev = previous_observation_ranks(facts, blocks)
     wide = prev.groupBy("entity_id", "period", "region").pivot("dimension", list(DIMENSIONS)).agg(
         F.max("rank_dimension").alias("rank"), F.max("prev_rank").alias("prev_rank"), F.max("prev_period").alias("prev_period")
     )
@@ -211,10 +216,9 @@ def multi_cut_metric_ranking(panel: DataFrame) -> DataFrame:
     group = ["period", "region", "cut_level", "cut_value", "metric"]
     rows = metric_rows(panel)
     ranked = competition_rank(rows, group, "score", "cut_rank")
-    ranked = attach(ranked, means(rows, group, {"cut_mean": "score"}), group)
     sizes = group_sizes(cut_rows(panel, "period", "region", "entity"), ["period", "region", "cut_level", "cut_value"], alias="cut_size")
-    ranked = attach(ranked, sizes, ["period", "region", "cut_level", "cut_value"])
-    cur = with_prev_period(ranked, calendar(panel))
+    cur = attach(attach(ranked, means(rows, group, {"cut_mean": "score"}), group), sizes, ["period", "region", "cut_level", "cut_value"])
+    cur = with_prev_period(cur, calendar(panel))
     prev = ranked.select(
         F.col("entity").alias("__e"), F.col("region").alias("__g"), F.col("cut_level").alias("__l"), F.col("cut_value").alias("__v"),
         F.col("metric").alias("__m"), F.col("period").alias("__p"), F.col("score").alias("prev_score"), F.col("cut_rank").alias("prev_rank"),
@@ -231,20 +235,23 @@ def multi_cut_metric_ranking(panel: DataFrame) -> DataFrame:
     )
 
 
-def indicator_peer_medians(facts: DataFrame) -> DataFrame:
+def indicator_peer_medians(facts: DataFrame, collapse_repeats: bool = True) -> DataFrame:
     """Regional medians of indicator score and raw value for groups of two or more entities.
 
     Step one collapses each entity's rows per indicator to their means (over
     rows carrying a score or a raw value); step two takes exact interpolated
     medians, null below two values. Spark's ``median`` keeps one buffer of
     distinct values per group and merges partial buffers across tasks.
+
+    Current facts hold one row per entity, period and indicator, so for them
+    step one changes nothing; ``collapse_repeats=False`` skips its shuffle.
     """
     peer = ["period", "region", "dimension", "indicator"]
-    step1 = (
-        facts.where(F.col("score_indicator").isNotNull() | F.col("raw_value").isNotNull())
-        .groupBy(*peer, "entity_id", "entity")
-        .agg(F.avg("score_indicator").alias("__s"), F.avg("raw_value").alias("__r"))
-    )
+    present = facts.where(F.col("score_indicator").isNotNull() | F.col("raw_value").isNotNull())
+    if collapse_repeats:
+        step1 = present.groupBy(*peer, "entity_id", "entity").agg(F.avg("score_indicator").alias("__s"), F.avg("raw_value").alias("__r"))
+    else:
+        step1 = present.select(*peer, F.col("score_indicator").alias("__s"), F.col("raw_value").alias("__r"))
     step2 = step1.groupBy(*peer).agg(
         guarded_median("__s").alias("median_score"), guarded_median("__r").alias("median_raw"), F.count(F.lit(1)).alias("entity_count")
     )

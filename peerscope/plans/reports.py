@@ -298,7 +298,7 @@ def best_dimension_rank(facts: DataFrame) -> DataFrame:
 def indicator_profile(facts: DataFrame) -> DataFrame:
     """Each indicator score beside the stored median, else the plain median, else zero."""
     peer = ["period", "region", "dimension", "indicator"]
-    stored = indicator_peer_medians(facts).select(*peer, F.col("median_score").alias("__stored"))
+    stored = indicator_peer_medians(facts, collapse_repeats=False).select(*peer, F.col("median_score").alias("__stored"))
     plain = facts.groupBy(*peer).agg(F.median("score_indicator").alias("__plain"))
     out = attach(attach(facts, stored, peer), plain, peer)
     source = F.when(F.col("__stored").isNotNull(), F.lit("stored")).when(F.col("__plain").isNotNull(), F.lit("plain")).otherwise(F.lit("none"))
@@ -316,7 +316,7 @@ def indicator_value_vs_median(facts: DataFrame, catalog: DataFrame) -> DataFrame
     """
     peer = ["period", "region", "dimension", "indicator"]
     scaled = scaled_facts(facts, catalog)
-    stored = indicator_peer_medians(facts).select(*peer, F.col("median_raw").alias("__stored"))
+    stored = indicator_peer_medians(facts, collapse_repeats=False).select(*peer, F.col("median_raw").alias("__stored"))
     plain = facts.groupBy(*peer).agg(F.median("raw_value").alias("__plain"))
     out = attach(attach(scaled, stored, peer), plain, peer)
     series = Window.partitionBy("entity_id", "region", "dimension", "indicator")
@@ -332,19 +332,21 @@ def indicator_value_vs_median(facts: DataFrame, catalog: DataFrame) -> DataFrame
     )
 
 
-def approx_peer_medians(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_peer_medians(facts: DataFrame, accuracy: int = 10000, collapse_repeats: bool = True) -> DataFrame:
     """Regional indicator medians by ``percentile_approx``, for very large peer groups.
 
     Same groups, counts and null pattern as the exact medians; each median is
     an actual value whose rank is within 1/accuracy of the middle. The
-    sketch has a bounded size per group, however large the group.
+    sketch has a bounded size per group, however large the group. As for the
+    exact medians, ``collapse_repeats=False`` skips the per-entity step on
+    input that has one row per entity, period and indicator.
     """
     peer = ["period", "region", "dimension", "indicator"]
-    step1 = (
-        facts.where(F.col("score_indicator").isNotNull() | F.col("raw_value").isNotNull())
-        .groupBy(*peer, "entity_id", "entity")
-        .agg(F.avg("score_indicator").alias("__s"), F.avg("raw_value").alias("__r"))
-    )
+    present = facts.where(F.col("score_indicator").isNotNull() | F.col("raw_value").isNotNull())
+    if collapse_repeats:
+        step1 = present.groupBy(*peer, "entity_id", "entity").agg(F.avg("score_indicator").alias("__s"), F.avg("raw_value").alias("__r"))
+    else:
+        step1 = present.select(*peer, F.col("score_indicator").alias("__s"), F.col("raw_value").alias("__r"))
     step2 = step1.groupBy(*peer).agg(
         F.when(F.count("__s") >= 2, F.percentile_approx("__s", 0.5, accuracy)).alias("median_score"),
         F.when(F.count("__r") >= 2, F.percentile_approx("__r", 0.5, accuracy)).alias("median_raw"),

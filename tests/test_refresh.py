@@ -47,7 +47,7 @@ def test_empty_inputs_keep_every_mart_schema(spark, tmp_path):
 def test_failed_write_stops_and_returns_nothing(spark, small_dir, tmp_path):
     blocker = tmp_path / "blocked"
     blocker.write_text("a file where a folder must go")
-    out = full_refresh(spark, Inputs(spark, small_dir, materialize=False), str(blocker))
+    out = full_refresh(spark, Inputs(spark, small_dir), str(blocker))
     assert out.count() == 0
 
 
