@@ -63,7 +63,10 @@ def name_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return header_ops.normalize_headers(_in(spark, tables_dir).raw("sheet_headers"))
+    """Unique column names for every header cell; workbooks with an invalid header are reported as failed."""
+    normalized = header_ops.normalize_headers(_in(spark, tables_dir).raw("sheet_headers"))
+    header_ops.report_failed(normalized)
+    return normalized
 
 
 def mart_or_base_scan(spark: SparkSession, tables_dir: str, mart_path: str | None = None) -> DataFrame:

@@ -61,3 +61,15 @@ def test_panel_as_of_laws(spark, small_dir):
     early = panel_as_of(raw, "2016-01-01 00:00:00").select("entity_id", "period")
     later = panel_as_of(raw, "2020-01-01 00:00:00").select("entity_id", "period")
     assert early.exceptAll(later).count() == 0
+
+
+def test_refresh_fails_on_missing_column_before_writing(spark, small_dir, tmp_path):
+    folder = tmp_path / "in"
+    for name in schema.TABLES:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "indicator_facts":
+            df = df.drop("rank_dimension")
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    with pytest.raises(MissingColumnsError, match="rank_dimension"):
+        full_refresh(spark, Inputs(spark, str(folder)), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
