@@ -37,14 +37,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str] =
 
     Delivered keys are nearly unique (a few versions each), so map-side
     partial aggregation would only add a sort. Instead rows are shuffled by
-    key once, the greatest version is found by a window over each key's few
-    rows, and rows tied on it, which are identical copies, collapse by a
-    distinct that reuses the same partitioning (no second shuffle). A null
-    key value is a key of its own.
+    key once and the greatest version is found by a window over each key's
+    few rows. Rows tied on it are identical copies (deliveries promise it),
+    so one of them is kept per key with ``dropDuplicates(keys)``, which
+    reuses the window's partitioning and order (no second shuffle or sort)
+    and lets Spark prune every column a downstream plan does not read. A
+    null key value is a key of its own.
     """
     version_of = F.struct(*[F.col(c) for c in version])
     newest = df.withColumn("__latest", F.max(version_of).over(Window.partitionBy(*keys)))
-    return newest.where(version_of == F.col("__latest")).select(*df.columns).distinct()
+    return newest.where(version_of == F.col("__latest")).drop("__latest").dropDuplicates(list(keys)).select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], take: Sequence[str]) -> DataFrame:
