@@ -60,3 +60,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], take
     return out.select(*keys, *[F.col(f"__first.__t_{c}").alias(c) for c in take])
 
 
+
+
+def per_distinct(df: DataFrame, column: str, expr, alias: str) -> DataFrame:
+    """Add ``expr(column)`` computed once per distinct value of ``column``.
+
+    For column functions that run in Python (Unicode folds), the function
+    sees the few distinct values instead of every row; the result is joined
+    back on the value, null matching null (AQE broadcasts the small side).
+    """
+    values = df.select(F.col(column).alias("__v")).distinct()
+    mapped = values.select("__v", expr(F.col("__v")).alias(alias))
+    return df.join(mapped, df[column].eqNullSafe(mapped["__v"]), "left").drop("__v")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerscope import schema
 from peerscope.functions.classes import class_status
 from peerscope.functions.text import has_text, region_code, trim_ws
-from peerscope.operators.keys import first_per_key, join_keys
+from peerscope.operators.keys import first_per_key, join_keys, per_distinct
 from peerscope.operators.peers import attach, competition_rank, group_sizes, guarded_median, means, ordinal, rank_buckets
 from peerscope.operators.periods import calendar, previous_observation, with_prev_period
 
@@ -190,10 +190,11 @@ def ranking_movement(panel: DataFrame, predictions: DataFrame) -> DataFrame:
         "left",
     )
     out = attach(joined, group_sizes(panel), ["period", "region"])
+    out = per_distinct(out, "size_class", class_status, "class_status")
     return out.select(
         "entity_id", "entity", "period", "region", "subregion", region_code(F.col("region")).alias("region_code"),
         "prev_period", "rank_region", "prev_rank", (F.col("prev_rank") - F.col("rank_region")).alias("rank_delta"),
-        "group_size", "size_class", class_status(F.col("size_class")).alias("class_status"),
+        "group_size", "size_class", "class_status",
         "score_final", "prev_score_final", (F.col("score_final") - F.col("prev_score_final")).alias("score_delta"),
         *schema.DIMENSION_SCORES,
     )

@@ -16,7 +16,7 @@ from peerscope import schema
 from peerscope.functions.classes import class_label, movement, rank_band
 from peerscope.functions.formatting import num_text, rank_text, value_text
 from peerscope.functions.text import has_text, natural_key, region_code, sort_key, trim_ws
-from peerscope.operators.keys import join_keys
+from peerscope.operators.keys import join_keys, per_distinct
 from peerscope.operators.peers import attach, group_sizes, ordinal, ordinal_global, rank_buckets
 from peerscope.operators.periods import calendar, with_prev_period
 from peerscope.plans.catalog import scaled_facts
@@ -138,9 +138,9 @@ def region_leaderboard(summary: DataFrame) -> DataFrame:
     """Entity summary rows in official order per region, with class label and six rank bands."""
     order = [F.col("rank_region").asc_nulls_last(), F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last()]
     ranked = ordinal(summary, ["period", "region"], order, rank_buckets("rank_region"), "ordinal")
+    ranked = per_distinct(ranked, "size_class", class_label, "class_label")
     return ranked.select(
-        "entity_id", "entity", "period", "region", "subregion", "ordinal", "rank_region",
-        class_label(F.col("size_class")).alias("class_label"),
+        "entity_id", "entity", "period", "region", "subregion", "ordinal", "rank_region", "class_label",
         *[rank_band(F.col(f"rank_{d}"), F.col("group_size")).alias(f"band_{d}") for d in DIMENSIONS],
     )
 
@@ -461,9 +461,9 @@ def entity_full_report(
             )
         ).alias("indicators")
     )
-    head = summary.select(
+    head = per_distinct(summary, "size_class", class_label, "class_label").select(
         *key, "entity", "region", region_code(F.col("region")).alias("region_code"), "subregion", "rank_region", "group_size",
-        class_label(F.col("size_class")).alias("class_label"), num_text(F.col("score_final"), 2).alias("score_final_text"),
+        "class_label", num_text(F.col("score_final"), 2).alias("score_final_text"),
         rank_text(F.col("rank_region")).alias("rank_text"),
     )
     out = join_keys(head, cards, key, "left")
