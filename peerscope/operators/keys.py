@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,18 +35,19 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str] = ("loaded_at", "row_no")) -> DataFrame:
     """Keep, per key, the row with the greatest version tuple.
 
-    Delivered keys are nearly unique (a few versions each), so map-side
-    partial aggregation would only add a sort. Instead rows are shuffled by
-    key once and the greatest version is found by a window over each key's
-    few rows. Rows tied on it are identical copies (deliveries promise it),
-    so one of them is kept per key with ``dropDuplicates(keys)``, which
-    reuses the window's partitioning and order (no second shuffle or sort)
-    and lets Spark prune every column a downstream plan does not read. A
-    null key value is a key of its own.
+    An aggregation with map-side partial aggregation: each task first keeps
+    the newest version of every key it holds, so a key with very many
+    versions or identical copies (even a large share of all rows) reaches
+    the shuffle as one row per task. Every column is taken with its own
+    ``max_by`` over the same version ordering, so all of them come from one
+    row (rows tied on the version are identical copies, as deliveries
+    promise) and Spark prunes the columns that a downstream plan does not
+    read. A null key value is a key of its own.
     """
     version_of = F.struct(*[F.col(c) for c in version])
-    newest = df.withColumn("__latest", F.max(version_of).over(Window.partitionBy(*keys)))
-    return newest.where(version_of == F.col("__latest")).drop("__latest").dropDuplicates(list(keys)).select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c not in version]
+    best = df.groupBy(*keys).agg(F.max(version_of).alias("__version"), *[F.max_by(F.col(c), version_of).alias(c) for c in rest])
+    return best.select(*keys, *[F.col(f"__version.{c}").alias(c) for c in version], *rest).select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], take: Sequence[str]) -> DataFrame:
