@@ -26,20 +26,28 @@ def calendar(panel: DataFrame) -> DataFrame:
 
 
 def with_prev_period(df: DataFrame, cal: DataFrame) -> DataFrame:
-    """Attach ``prev_period`` from a calendar; the calendar is broadcast (one row per period)."""
-    return df.join(F.broadcast(cal), "period", "left")
+    """Attach ``prev_period`` from a calendar.
+
+    The calendar has one row per distinct period; AQE sees its size at run
+    time and broadcasts it, or falls back to a shuffled join.
+    """
+    return df.join(cal, "period", "left")
 
 
 def predecessor(requested: DataFrame, cal: DataFrame, column: str = "period", alias: str = "prev_period") -> DataFrame:
     """For each row, the greatest calendar period strictly below ``column``.
 
-    The requested period need not exist in the calendar. The distinct
-    requested periods meet the (broadcast) calendar in a small range join;
-    the answer is joined back to the rows on the period.
+    The requested period need not exist in the calendar. Distinct requested
+    periods and calendar periods are sorted together, requests before a
+    calendar entry of the same value, and a running maximum over calendar
+    entries gives each request its predecessor: no range or cross join, and
+    the window sees only distinct period values.
     """
-    asked = requested.select(F.col(column).alias("__asked")).where(F.col("__asked").isNotNull()).distinct()
-    periods = cal.select(F.col("period").alias("__p"))
-    found = asked.join(F.broadcast(periods), F.col("__p") < F.col("__asked"), "left").groupBy("__asked").agg(F.max("__p").alias(alias))
+    asked = requested.select(F.col(column).alias("__p")).where(F.col("__p").isNotNull()).distinct().withColumn("__cal", F.lit(0))
+    known = cal.select(F.col("period").alias("__p")).withColumn("__cal", F.lit(1))
+    w = Window.orderBy("__p", "__cal").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = asked.unionByName(known).withColumn(alias, F.max(F.when(F.col("__cal") == 1, F.col("__p"))).over(w))
+    found = both.where(F.col("__cal") == 0).select(F.col("__p").alias("__asked"), alias)
     return requested.join(found, requested[column] == found["__asked"], "left").drop("__asked")
 
 
