@@ -19,7 +19,7 @@ from peerscope.plans.inputs import Inputs
 from peerscope.plans.refresh import full_refresh as run_full_refresh
 from peerscope.session import run_dir
 from peerscope.sources import headers as header_ops
-from peerscope.sources.ingest import panel_as_of
+from peerscope.sources.ingest import current_panel, panel_as_of
 from peerscope.sources.sinks import read_table_if_present, write_table
 from peerscope.sources.tables import table_path
 from peerscope.streaming import upsert
@@ -39,7 +39,7 @@ def _in(spark: SparkSession, tables_dir: str, *keep: str) -> Inputs:
 def panel_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current panel (greatest version per entity and period) and return it."""
     out = os.path.join(run_dir(spark, "panel_ingest"), "panel")
-    write_table(_in(spark, tables_dir).panel, out)
+    write_table(current_panel(_in(spark, tables_dir).raw("panel_scores"), whole_rows=True), out)
     return spark.read.parquet(out)
 
 

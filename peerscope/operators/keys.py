@@ -32,20 +32,26 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str] = ("loaded_at", "row_no")) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str] = ("loaded_at", "row_no"), whole_rows: bool = False) -> DataFrame:
     """Keep, per key, the row with the greatest version tuple.
 
     An aggregation with map-side partial aggregation: each task first keeps
     the newest version of every key it holds, so a key with very many
     versions or identical copies (even a large share of all rows) reaches
-    the shuffle as one row per task. Every column is taken with its own
-    ``max_by`` over the same version ordering, so all of them come from one
-    row (rows tied on the version are identical copies, as deliveries
-    promise) and Spark prunes the columns that a downstream plan does not
-    read. A null key value is a key of its own.
+    the shuffle as one row per task. Rows tied on the version are identical
+    copies, as deliveries promise, so any of them is the answer.
+
+    By default every column is taken with its own ``max_by`` over the same
+    version order, which lets Spark prune the columns a downstream plan does
+    not read. With ``whole_rows`` (the caller keeps every column, for example
+    to write the table) one ``max`` over a struct of the row is cheaper.
+    A null key value is a key of its own.
     """
     version_of = F.struct(*[F.col(c) for c in version])
     rest = [c for c in df.columns if c not in keys and c not in version]
+    if whole_rows:
+        best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in (*version, *rest)])).alias("__row"))
+        return best.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in (*version, *rest)]).select(*df.columns)
     best = df.groupBy(*keys).agg(F.max(version_of).alias("__version"), *[F.max_by(F.col(c), version_of).alias(c) for c in rest])
     return best.select(*keys, *[F.col(f"__version.{c}").alias(c) for c in version], *rest).select(*df.columns)
 

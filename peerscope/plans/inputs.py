@@ -49,13 +49,15 @@ class Inputs:
     def panel(self) -> DataFrame:
         """The current panel (one row per entity and period)."""
         if "panel" not in self._cache:
-            self._cache["panel"] = self._keep(current_panel(self.raw("panel_scores")), "panel", "panel")
+            whole = "panel" in self.keep
+            self._cache["panel"] = self._keep(current_panel(self.raw("panel_scores"), whole), "panel", "panel")
         return self._cache["panel"]
 
     @property
     def facts_ingest(self) -> FactsIngest:
         if "facts" not in self._cache:
-            chosen = self._keep(choose_fact_versions(self.raw("indicator_facts")), "fact_versions", "facts")
+            whole = "facts" in self.keep
+            chosen = self._keep(choose_fact_versions(self.raw("indicator_facts"), whole), "fact_versions", "facts")
             self._cache["facts"] = split_fact_versions(chosen)
         return self._cache["facts"]
 

@@ -30,13 +30,14 @@ def clean_doubles(df: DataFrame) -> DataFrame:
     return df.select(*[clean_double(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in df.schema.fields])
 
 
-def current_panel(panel: DataFrame) -> DataFrame:
+def current_panel(panel: DataFrame, whole_rows: bool = False) -> DataFrame:
     """The current panel: one cleaned row per (entity_id, period).
 
     The greatest ``(loaded_at, row_no)`` wins; identical repeats count once;
-    text and nulls pass through untouched.
+    text and nulls pass through untouched. ``whole_rows`` suits callers that
+    keep every column (see ``latest_per_key``).
     """
-    return latest_per_key(clean_doubles(panel), schema.PANEL_KEY, schema.VERSION)
+    return latest_per_key(clean_doubles(panel), schema.PANEL_KEY, schema.VERSION, whole_rows)
 
 
 def panel_as_of(panel: DataFrame, as_of) -> DataFrame:
@@ -60,9 +61,9 @@ class FactsIngest:
     quarantine: DataFrame
 
 
-def choose_fact_versions(facts_raw: DataFrame) -> DataFrame:
+def choose_fact_versions(facts_raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Per (entity_id, period, indicator), the greatest-version row, cleaned."""
-    return latest_per_key(clean_doubles(facts_raw), schema.FACTS_KEY, schema.VERSION)
+    return latest_per_key(clean_doubles(facts_raw), schema.FACTS_KEY, schema.VERSION, whole_rows)
 
 
 def split_fact_versions(chosen: DataFrame, raw_columns: Sequence[str] | None = None) -> FactsIngest:

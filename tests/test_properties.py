@@ -56,3 +56,13 @@ def test_latest_version_per_key(spark, rows):
         if r[0] not in best or (r[1], r[2]) > (best[r[0]][1], best[r[0]][2]):
             best[r[0]] = r
     assert got == sorted(best.values())
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 5), st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=40))
+def test_whole_row_and_pruned_forms_agree(spark, rows):
+    data = [(k, v1, v2, (k * 7 + v1 * 3 + v2) % 11, f"t{k}{v1}") for k, v1, v2 in rows]
+    df = spark.createDataFrame(data, "k long, v1 long, v2 long, x long, s string")
+    a = sorted(tuple(r) for r in latest_per_key(df, ["k"], ("v1", "v2")).collect())
+    b = sorted(tuple(r) for r in latest_per_key(df, ["k"], ("v1", "v2"), whole_rows=True).collect())
+    assert a == b
