@@ -437,10 +437,15 @@ def entity_full_report(
     """One drill-down report row per entity-period with every section nested.
 
     Sections are bounded per entity-period (seven cards, six dimensions, one
-    entry per indicator), so collecting them per key stays small; all keys
-    are distributed by the aggregations' shuffles.
+    entry per indicator, the latest five periods of the trend), so collecting
+    them per key stays small; all keys are distributed by the aggregations'
+    shuffles. The trend is a sliding window over the entity's own series in
+    its region (this period and the four before it).
     """
     key = ["entity_id", "period"]
+    recent = Window.partitionBy("entity_id", "region").orderBy("period").rowsBetween(-4, Window.currentRow)
+    point = F.struct("period", "rank_region", "score_final", "group_size", *[F.col(f"rank_{d}") for d in DIMENSIONS])
+    trend = summary.select(*key, F.collect_list(point).over(recent).alias("trend"))
     cards = scorecard.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct("card_order", "card", "rank", "prev_rank", "movement", "magnitude", rank_text(F.col("rank")).alias("rank_text")))).alias("scorecard")
     )
@@ -466,6 +471,7 @@ def entity_full_report(
         "class_label", num_text(F.col("score_final"), 2).alias("score_final_text"),
         rank_text(F.col("rank_region")).alias("rank_text"),
     )
-    out = join_keys(head, cards, key, "left")
+    out = join_keys(head, trend, key, "left")
+    out = join_keys(out, cards, key, "left")
     out = join_keys(out, prof, key, "left")
     return join_keys(out, ind_section, key, "left")

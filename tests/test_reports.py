@@ -79,6 +79,8 @@ def test_matrices_and_full_report_shapes(spark, data_root):
     assert full.count() == inputs.panel.count()
     row = full.where(F.size("scorecard") == 7).first()
     assert row is not None and len(row.dimension_profile) == 6
+    assert full.where((F.size("trend") < 1) | (F.size("trend") > 5)).count() == 0
+    assert all(p.period <= row.period for p in row.trend) and row.trend[-1].period == row.period
 
 
 def test_mart_or_base_scan_prefers_the_written_mart(spark, small_dir, tmp_path):
