@@ -19,6 +19,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` of deliveries.
+
+    The initial shuffle partition count keeps each shuffle partition near
+    ``target_partition_bytes`` when a stage shuffles its whole input; AQE
+    then coalesces small partitions and splits skewed join partitions at run
+    time. Scan splits stay at 256 MB so that every task's map-side partial
+    aggregation fits in memory.
+    """
+    partitions = max(200, int(input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "peerscope") -> SparkSession:
     """A local session for tests, examples and single-machine runs."""
     builder = (
