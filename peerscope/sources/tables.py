@@ -24,7 +24,9 @@ class MissingColumnsError(ValueError):
 def conform(df: DataFrame, declared: T.StructType, table: str = "table", required: tuple[str, ...] | None = None) -> DataFrame:
     """Check required columns, add optional ones as null, cast and order.
 
-    ``required`` defaults to every declared column.
+    ``required`` defaults to every declared column. A column delivered with
+    another type is converted leniently (``try_cast``): a cell that does not
+    parse becomes null instead of failing the job.
     """
     present = set(df.columns)
     needed = [f.name for f in declared.fields] if required is None else list(required)
@@ -35,7 +37,7 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "table", require
     for f in declared.fields:
         if f.name in present:
             actual = df.schema[f.name].dataType
-            c = F.col(f.name) if actual == f.dataType else F.col(f.name).cast(f.dataType)
+            c = F.col(f.name) if actual == f.dataType else F.col(f.name).try_cast(f.dataType)
         else:
             c = F.lit(None).cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -50,3 +52,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: tuple[
     """Read one delivered table of ``tables_dir`` with its declared schema."""
     raw = spark.read.parquet(table_path(tables_dir, name))
     return conform(raw, schema.TABLES[name], name, required)
+
+
+def scan(
+    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None, **equals
+) -> DataFrame:
+    """A slice of a delivered or written table: selected columns, ANDed equality filters.
+
+    Filters whose value is None are skipped, so optional selectors can be
+    passed straight through; the rest reach the Parquet scan as pushed
+    filters, and only the selected columns are read.
+    """
+    df = read_table(spark, tables_dir, name) if name in schema.TABLES else spark.read.parquet(table_path(tables_dir, name))
+    for column, value in equals.items():
+        if value is not None:
+            df = df.where(F.col(column) == F.lit(value))
+    return df.select(*columns) if columns else df

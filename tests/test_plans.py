@@ -49,3 +49,12 @@ def test_top_k_is_cut_before_the_shuffle(spark, small_dir):
     df = jobs.top_movers(spark, small_dir)
     df.count()
     assert "Partial" in plan_text(df) and "WindowGroupLimit" in plan_text(df)
+
+
+def test_scan_skips_unset_filters_and_pushes_the_rest(spark, small_dir):
+    from peerscope.sources.tables import scan
+
+    df = scan(spark, small_dir, "panel_scores", ["entity_id", "period", "region"], period=2019, region=None)
+    text = df._jdf.queryExecution().executedPlan().treeString()
+    assert "EqualTo(period,2019)" in text and "region" not in text.split("PushedFilters")[1].split("]")[0]
+    assert {r.period for r in df.collect()} <= {2019}
