@@ -8,9 +8,11 @@ values where the input is large, then join the keys back.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,11 @@ def search_fold(values: pd.Series) -> pd.Series:
     return values.map(_nfkd_no_marks_casefold, na_action="ignore")
 
 
+# Ship this module's Python functions to the workers by value, so the UDFs
+# run even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def slug_of_ascii(c: Column) -> Column:
     """Slug of text that is already ASCII-folded."""
     s = F.regexp_replace(F.lower(c), "[^a-z0-9]+", "_")
