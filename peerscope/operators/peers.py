@@ -6,7 +6,7 @@ window over a whole peer group. Group statistics are aggregations with
 map-side partial aggregation, joined back on the group key (AQE broadcasts
 the small aggregate or splits skewed partitions). Ranks and ordinals are
 computed from counts per distinct sort value: a window runs only over that
-pre-aggregated table, and a row window only inside one tie bucket.
+pre-aggregated table, and a row or score window only inside one range.
 """
 
 from __future__ import annotations
@@ -29,17 +29,31 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str], null_safe: Sequ
     return join_keys(df, stats, keys, "left", [k for k in keys if k in null_safe])
 
 
-def competition_rank(df: DataFrame, group: Sequence[str], score: str, alias: str = "rank", descending: bool = True) -> DataFrame:
+def competition_rank(
+    df: DataFrame, group: Sequence[str], score: str, alias: str = "rank", descending: bool = True, width: float = 0.01
+) -> DataFrame:
     """Competition rank (1, 1, 3) of ``score`` within ``group``; null score, null rank.
 
-    rank = 1 + number of rows of the group with a strictly better score. The
-    counts are taken per distinct (group, score) first, so the only window
-    runs over distinct scores, never over the rows of a peer group.
+    rank = 1 + number of rows of the group with a strictly better score.
+    Rows are first counted per distinct (group, score). Distinct scores are
+    then split into value ranges of ``width``: a window over range totals
+    (one row per range) gives the rows in better ranges, and a window inside
+    one range gives the better scores there. No task sees all the distinct
+    scores of a large group; with scores on a 0-10 scale and the default
+    width, a range holds at most a hundredth of a point.
     """
     tally = df.where(F.col(score).isNotNull()).groupBy(*group, score).agg(F.count(F.lit(1)).alias("__n"))
-    order = F.col(score).desc() if descending else F.col(score).asc()
-    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = tally.select(*group, score, (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("long").alias(alias))
+    tally = tally.withColumn("__b", F.floor(F.col(score) / F.lit(width)))
+    ranges = tally.groupBy(*group, "__b").agg(F.sum("__n").alias("__bn"))
+    by_range = F.col("__b").desc() if descending else F.col("__b").asc()
+    before = Window.partitionBy(*group).orderBy(by_range).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(*group, "__b", F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__better_ranges"))
+    scored = join_keys(tally, offsets, [*group, "__b"], "inner", [*group, "__b"])
+    by_score = F.col(score).desc() if descending else F.col(score).asc()
+    inside = Window.partitionBy(*group, "__b").orderBy(by_score).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = scored.select(
+        *group, score, (F.col("__better_ranges") + F.coalesce(F.sum("__n").over(inside), F.lit(0)) + 1).cast("long").alias(alias)
+    )
     return join_keys(df, ranks, [*group, score], "left", [*group])
 
 

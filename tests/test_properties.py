@@ -34,11 +34,14 @@ def test_bucketed_ordinal_equals_row_number(spark, rows):
 
 
 @settings(max_examples=12, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.sampled_from([1.0, 2.5, 2.5, 7.0, 0.0]))), min_size=1, max_size=40))
-def test_competition_rank_is_one_plus_strictly_better(spark, rows):
+@given(
+    st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.sampled_from([1.0, 2.5, 2.5, 7.0, 0.0, -3.25, 2.49]))), min_size=1, max_size=40),
+    st.sampled_from([0.01, 3.0]),
+)
+def test_competition_rank_is_one_plus_strictly_better(spark, rows, width):
     data = [(g, s, i) for i, (g, s) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, s double, i long")
-    got = {r.i: r.rank for r in competition_rank(df, ["g"], "s").collect()}
+    got = {r.i: r.rank for r in competition_rank(df, ["g"], "s", width=width).collect()}
     for g, s, i in data:
         want = None if s is None else 1 + sum(1 for g2, s2, _ in data if g2 == g and s2 is not None and s2 > s)
         assert got[i] == want
