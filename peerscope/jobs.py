@@ -118,7 +118,7 @@ def multi_cut_metric_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_peer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.indicator_peer_medians(_in(spark, tables_dir).facts, collapse_repeats=False)
+    return marts.indicator_peer_medians(_in(spark, tables_dir, "facts").facts, collapse_repeats=False)
 
 
 def size_class_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def overall_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dimension_profile(_in(spark, tables_dir).panel)
+    return reports.dimension_profile(_in(spark, tables_dir, "panel").panel)
 
 
 def dimension_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,6 +117,59 @@ def means(df: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataF
     return df.groupBy(*group).agg(*[F.avg(c).alias(a) for a, c in columns.items()])
 
 
-def guarded_median(c: str, min_count: int = 2) -> Column:
-    """Exact interpolated median, null unless ``min_count`` non-null values exist."""
-    return F.when(F.count(c) >= min_count, F.median(c))
+def exact_median(df: DataFrame, group: Sequence[str], value: str, alias: str = "median", parts: int = 128) -> DataFrame:
+    """Exact interpolated median of ``value`` per group, with bounded work per task.
+
+    Returns (group..., ``alias``, ``alias``_count) for groups with a non-null
+    value. Spark's ``median`` would merge every distinct value of a group in
+    one task; instead distinct values are counted per group (partial
+    aggregation), cut into ``parts`` ranges at approximate quantiles of the
+    distinct values (a bounded sketch per group), and counted per range. A
+    window over the range counts (``parts`` rows per group) locates the
+    ranges holding the middle positions, and only those are ordered value by
+    value. For an even count the median is ``lo + (hi - lo) / 2``, the
+    interpolation Spark's ``median`` uses.
+    """
+    values = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    cut_points = [i / parts for i in range(1, parts)]
+    cuts = values.groupBy(*group).agg(F.percentile_approx(value, cut_points, 10 * parts).alias("__cuts"))
+    tagged = join_keys(values, cuts, list(group), "inner", list(group))
+    tagged = tagged.withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
+    ranges = tagged.groupBy(*group, "__b").agg(F.sum("__n").alias("__bn"))
+    before = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        *group, "__b", "__bn",
+        F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__before"),
+        F.sum("__bn").over(Window.partitionBy(*group)).alias("__total"),
+    )
+    k1 = F.floor((F.col("__total") + 1) / 2)
+    k2 = F.floor(F.col("__total") / 2) + 1
+    ranges = ranges.withColumn("__k1", k1).withColumn("__k2", k2)
+
+    def holds(k: Column) -> Column:
+        return (k > F.col("__before")) & (k <= F.col("__before") + F.col("__bn"))
+
+    middle = ranges.where(holds(F.col("__k1")) | holds(F.col("__k2"))).select(*group, "__b", "__before", "__total", "__k1", "__k2")
+    cand = join_keys(tagged, middle, [*group, "__b"], "inner", [*group, "__b"])
+    upto = Window.partitionBy(*group, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.withColumn("__end", F.col("__before") + F.sum("__n").over(upto)).withColumn("__start", F.col("__end") - F.col("__n") + 1)
+
+    def at(k: str) -> Column:
+        return F.max(F.when((F.col("__start") <= F.col(k)) & (F.col(k) <= F.col("__end")), F.col(value)))
+
+    picked = cand.groupBy(*group).agg(at("__k1").alias("__lo"), at("__k2").alias("__hi"), F.max("__total").alias(f"{alias}_count"))
+    return picked.select(*group, (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * 0.5).alias(alias), F.col(f"{alias}_count").cast("long"))
+
+
+def attach_medians(target: DataFrame, source: DataFrame, group: Sequence[str], columns: dict[str, str], min_count: int = 1) -> DataFrame:
+    """Join to ``target`` the exact medians of ``source`` per group, ``{alias: column}``.
+
+    A median is null when its group has fewer than ``min_count`` non-null
+    values (or none). Group keys match null with null.
+    """
+    out = target
+    for alias, column in columns.items():
+        med = exact_median(source, group, column, alias)
+        med = med.select(*group, F.when(F.col(f"{alias}_count") >= min_count, F.col(alias)).alias(alias))
+        out = attach(out, med, list(group), list(group))
+    return out

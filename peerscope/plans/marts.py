@@ -15,7 +15,7 @@ from peerscope import schema
 from peerscope.functions.classes import class_status
 from peerscope.functions.text import has_text, region_code, trim_ws
 from peerscope.operators.keys import first_per_key, join_keys, per_distinct
-from peerscope.operators.peers import attach, competition_rank, group_sizes, guarded_median, means, ordinal, rank_buckets
+from peerscope.operators.peers import attach, attach_medians, competition_rank, group_sizes, means, ordinal, rank_buckets
 from peerscope.operators.periods import calendar, previous_observation, with_prev_period
 
 DIMENSIONS = schema.DIMENSIONS
@@ -241,8 +241,8 @@ def indicator_peer_medians(facts: DataFrame, collapse_repeats: bool = True) -> D
 
     Step one collapses each entity's rows per indicator to their means (over
     rows carrying a score or a raw value); step two takes exact interpolated
-    medians, null below two values. Spark's ``median`` keeps one buffer of
-    distinct values per group and merges partial buffers across tasks.
+    medians, null below two values, computed by ``exact_median`` so that no
+    task holds all the values of a large group.
 
     Current facts hold one row per entity, period and indicator, so for them
     step one changes nothing; ``collapse_repeats=False`` skips its shuffle.
@@ -253,7 +253,6 @@ def indicator_peer_medians(facts: DataFrame, collapse_repeats: bool = True) -> D
         step1 = present.groupBy(*peer, "entity_id", "entity").agg(F.avg("score_indicator").alias("__s"), F.avg("raw_value").alias("__r"))
     else:
         step1 = present.select(*peer, F.col("score_indicator").alias("__s"), F.col("raw_value").alias("__r"))
-    step2 = step1.groupBy(*peer).agg(
-        guarded_median("__s").alias("median_score"), guarded_median("__r").alias("median_raw"), F.count(F.lit(1)).alias("entity_count")
-    )
-    return step2.where(F.col("entity_count") > 1)
+    groups = step1.groupBy(*peer).agg(F.count(F.lit(1)).alias("entity_count")).where(F.col("entity_count") > 1)
+    out = attach_medians(groups, step1, peer, {"median_score": "__s", "median_raw": "__r"}, min_count=2)
+    return out.select(*peer, "median_score", "median_raw", "entity_count")

@@ -17,7 +17,7 @@ from peerscope.functions.classes import class_label, movement, rank_band
 from peerscope.functions.formatting import num_text, rank_text, value_text
 from peerscope.functions.text import has_text, natural_key, region_code, sort_key, trim_ws
 from peerscope.operators.keys import join_keys, per_distinct
-from peerscope.operators.peers import attach, group_sizes, ordinal, ordinal_global, rank_buckets
+from peerscope.operators.peers import attach, attach_medians, group_sizes, ordinal, ordinal_global, rank_buckets
 from peerscope.operators.periods import calendar, with_prev_period
 from peerscope.plans.catalog import scaled_facts
 from peerscope.plans.marts import dimension_blocks, indicator_peer_medians
@@ -206,8 +206,7 @@ def dimension_profile(panel: DataFrame) -> DataFrame:
     """Six dimension scores of each row beside the regional median (zero when missing)."""
     cells = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"score_{d}").alias("__score")) for d in DIMENSIONS])
     long = panel.select("entity_id", "period", "region", F.inline(cells))
-    medians = long.groupBy("period", "region", "dimension").agg(F.median("__score").alias("__median"))
-    out = attach(long, medians, ["period", "region", "dimension"])
+    out = attach_medians(long, long, ["period", "region", "dimension"], {"__median": "__score"})
     return out.select(
         "entity_id", "period", "region", "dimension",
         F.coalesce("__score", F.lit(0.0)).alias("score"), F.coalesce("__median", F.lit(0.0)).alias("peer_median"),
@@ -257,16 +256,24 @@ def indicator_rank_trend(detail: DataFrame) -> DataFrame:
 def plain_peer_median(facts: DataFrame) -> DataFrame:
     """Plain regional medians: dimension scores per dimension, indicator scores and raw values per indicator."""
     blocks = dimension_blocks(facts)
-    dim = blocks.groupBy("period", "region", "dimension").agg(F.median("score_dimension").alias("median_score")).select(
+    dim_keys = ["period", "region", "dimension"]
+    dim = attach_medians(blocks.select(*dim_keys).distinct(), blocks, dim_keys, {"median_score": "score_dimension"}).select(
         F.lit("dimension").alias("level"), "period", "region", "dimension", F.lit(None).cast("string").alias("indicator"),
         "median_score", F.lit(None).cast("double").alias("median_raw"),
     )
-    ind = facts.groupBy("period", "region", "dimension", "indicator").agg(
-        F.median("score_indicator").alias("median_score"), F.median("raw_value").alias("median_raw")
-    ).select(F.lit("indicator").alias("level"), "period", "region", "dimension", "indicator", "median_score", "median_raw")
+    ind = plain_indicator_medians(facts).select(
+        F.lit("indicator").alias("level"), "period", "region", "dimension", "indicator", "median_score", "median_raw"
+    )
     return dim.unionByName(ind)
 
 
+def plain_indicator_medians(facts: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Per (period, region, dimension, indicator) of the facts: plain medians (of score and raw value by default)."""
+    peer = ["period", "region", "dimension", "indicator"]
+    columns = columns or {"median_score": "score_indicator", "median_raw": "raw_value"}
+    return attach_medians(facts.select(*peer).distinct(), facts, peer, columns)
+
+
 def indicator_coverage(facts: DataFrame, panel: DataFrame) -> DataFrame:
     """How much of each peer group an indicator's statistics rest on.
 
@@ -299,7 +306,7 @@ def indicator_profile(facts: DataFrame) -> DataFrame:
     """Each indicator score beside the stored median, else the plain median, else zero."""
     peer = ["period", "region", "dimension", "indicator"]
     stored = indicator_peer_medians(facts, collapse_repeats=False).select(*peer, F.col("median_score").alias("__stored"))
-    plain = facts.groupBy(*peer).agg(F.median("score_indicator").alias("__plain"))
+    plain = plain_indicator_medians(facts, {"__plain": "score_indicator"})
     out = attach(attach(facts, stored, peer), plain, peer)
     source = F.when(F.col("__stored").isNotNull(), F.lit("stored")).when(F.col("__plain").isNotNull(), F.lit("plain")).otherwise(F.lit("none"))
     return out.select(
@@ -317,7 +324,7 @@ def indicator_value_vs_median(facts: DataFrame, catalog: DataFrame) -> DataFrame
     peer = ["period", "region", "dimension", "indicator"]
     scaled = scaled_facts(facts, catalog)
     stored = indicator_peer_medians(facts, collapse_repeats=False).select(*peer, F.col("median_raw").alias("__stored"))
-    plain = facts.groupBy(*peer).agg(F.median("raw_value").alias("__plain"))
+    plain = plain_indicator_medians(facts, {"__plain": "raw_value"})
     out = attach(attach(scaled, stored, peer), plain, peer)
     series = Window.partitionBy("entity_id", "region", "dimension", "indicator")
     any_stored = F.max(F.col("__stored").isNotNull()).over(series)

@@ -69,3 +69,19 @@ def test_whole_row_and_pruned_forms_agree(spark, rows):
     a = sorted(tuple(r) for r in latest_per_key(df, ["k"], ("v1", "v2")).collect())
     b = sorted(tuple(r) for r in latest_per_key(df, ["k"], ("v1", "v2"), whole_rows=True).collect())
     assert a == b
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([1.0, 2.0, 2.0]))), min_size=1, max_size=80),
+    st.sampled_from([2, 5, 128]),
+)
+def test_exact_median_matches_spark_median(spark, rows, parts):
+    from peerscope.operators.peers import exact_median
+
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.m, r.m_count) for r in exact_median(df, ["g"], "v", "m", parts=parts).collect()}
+    want = {r.g: (r.m, r.n) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("v").alias("n")).where("n > 0").collect()}
+    assert got.keys() == want.keys()
+    for g, (m, n) in want.items():
+        assert got[g][1] == n and abs(got[g][0] - m) <= 1e-9 * max(1.0, abs(m)), (g, got[g], m)
