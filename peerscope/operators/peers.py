@@ -117,20 +117,38 @@ def means(df: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataF
     return df.groupBy(*group).agg(*[F.avg(c).alias(a) for a, c in columns.items()])
 
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, alias: str = "median", parts: int = 128) -> DataFrame:
+SMALL_GROUP_VALUES = 100_000
+
+
+def exact_median(
+    df: DataFrame, group: Sequence[str], value: str, alias: str = "median", parts: int = 128, small: int = SMALL_GROUP_VALUES
+) -> DataFrame:
     """Exact interpolated median of ``value`` per group, with bounded work per task.
 
     Returns (group..., ``alias``, ``alias``_count) for groups with a non-null
-    value. Spark's ``median`` would merge every distinct value of a group in
-    one task; instead distinct values are counted per group (partial
-    aggregation), cut into ``parts`` ranges at approximate quantiles of the
-    distinct values (a bounded sketch per group), and counted per range. A
-    window over the range counts (``parts`` rows per group) locates the
-    ranges holding the middle positions, and only those are ordered value by
-    value. For an even count the median is ``lo + (hi - lo) / 2``, the
-    interpolation Spark's ``median`` uses.
+    value. Spark's ``median`` merges every distinct value of a group in one
+    task, so distinct values are first counted per group (partial
+    aggregation). A group with at most ``small`` distinct values takes its
+    median from those counts with ``percentile(value, 0.5, count)``, whose
+    buffer is bounded by ``small``. A larger group is cut into ``parts``
+    ranges at approximate quantiles of its distinct values (a bounded
+    sketch); a window over the range counts locates the one or two ranges
+    holding the middle positions, and only those are ordered value by value.
+    For an even count the median is ``lo + (hi - lo) / 2``, the interpolation
+    of Spark's ``median``.
     """
     values = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    spread = values.groupBy(*group).agg(F.count(F.lit(1)).alias("__d"), F.sum("__n").alias("__total"))
+    sized = join_keys(values, spread, list(group), "inner", list(group))
+    few = sized.where(F.col("__d") <= small).groupBy(*group).agg(
+        F.percentile(F.col(value), F.lit(0.5), F.col("__n")).alias(alias), F.max("__total").cast("long").alias(f"{alias}_count")
+    )
+    many = sized.where(F.col("__d") > small).drop("__d", "__total")
+    return few.unionByName(_ranged_median(many, group, value, alias, parts))
+
+
+def _ranged_median(values: DataFrame, group: Sequence[str], value: str, alias: str, parts: int) -> DataFrame:
+    """Median of (group, value, __n) rows of large groups, ordering only the middle ranges."""
     cut_points = [i / parts for i in range(1, parts)]
     cuts = values.groupBy(*group).agg(F.percentile_approx(value, cut_points, 10 * parts).alias("__cuts"))
     tagged = join_keys(values, cuts, list(group), "inner", list(group))
@@ -142,9 +160,7 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, alias: str = "
         F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__before"),
         F.sum("__bn").over(Window.partitionBy(*group)).alias("__total"),
     )
-    k1 = F.floor((F.col("__total") + 1) / 2)
-    k2 = F.floor(F.col("__total") / 2) + 1
-    ranges = ranges.withColumn("__k1", k1).withColumn("__k2", k2)
+    ranges = ranges.withColumn("__k1", F.floor((F.col("__total") + 1) / 2)).withColumn("__k2", F.floor(F.col("__total") / 2) + 1)
 
     def holds(k: Column) -> Column:
         return (k > F.col("__before")) & (k <= F.col("__before") + F.col("__bn"))

@@ -75,12 +75,13 @@ def test_whole_row_and_pruned_forms_agree(spark, rows):
 @given(
     st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([1.0, 2.0, 2.0]))), min_size=1, max_size=80),
     st.sampled_from([2, 5, 128]),
+    st.sampled_from([0, 3, 100_000]),
 )
-def test_exact_median_matches_spark_median(spark, rows, parts):
+def test_exact_median_matches_spark_median(spark, rows, parts, small):
     from peerscope.operators.peers import exact_median
 
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.m, r.m_count) for r in exact_median(df, ["g"], "v", "m", parts=parts).collect()}
+    got = {r.g: (r.m, r.m_count) for r in exact_median(df, ["g"], "v", "m", parts=parts, small=small).collect()}
     want = {r.g: (r.m, r.n) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("v").alias("n")).where("n > 0").collect()}
     assert got.keys() == want.keys()
     for g, (m, n) in want.items():
