@@ -89,3 +89,15 @@ def test_fact_stream_matches_ingest_and_quarantine(spark, odd_dir, tmp_path):
     batch = current_facts(raw)
     same(upsert.read_current_facts(spark, paths), batch.facts)
     same(upsert.read_quarantine(spark, paths), batch.quarantine)
+
+
+def test_replay_reapplies_a_staged_batch(spark, odd_dir, tmp_path):
+    # A crash after staging batch 0 but before its periods were replaced:
+    # the staged copy is complete and the stored table is missing.
+    raw = read_table(spark, odd_dir, "panel_scores")
+    paths = upsert.StreamPaths(str(tmp_path / "state"))
+    current_panel(raw).write.parquet(paths.staging(0))
+    landing = str(tmp_path / "landing")
+    deliver(split_into_files(raw.limit(10), str(tmp_path / "staged"), 1, seed=1), landing)
+    run(upsert.start_panel_upsert(spark, landing, paths))
+    same(upsert.read_current_panel(spark, paths), current_panel(raw))
