@@ -136,8 +136,17 @@ def exact_median(
     holding the middle positions, and only those are ordered value by value.
     For an even count the median is ``lo + (hi - lo) / 2``, the interpolation
     of Spark's ``median``.
+
+    One aggregation first measures the widest group (HyperLogLog distinct
+    count, a bounded sketch per group; one number reaches the driver). When
+    every group is well below ``small`` distinct values, Spark's ``median``
+    is used directly, its buffer being bounded by that measure.
     """
-    values = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    present = df.where(F.col(value).isNotNull())
+    widest = present.groupBy(*group).agg(F.approx_count_distinct(value, 0.05).alias("__d")).agg(F.max("__d")).first()[0]
+    if (widest or 0) <= small // 2:
+        return present.groupBy(*group).agg(F.median(value).alias(alias), F.count(value).alias(f"{alias}_count"))
+    values = present.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
     spread = values.groupBy(*group).agg(F.count(F.lit(1)).alias("__d"), F.sum("__n").alias("__total"))
     sized = join_keys(values, spread, list(group), "inner", list(group))
     few = sized.where(F.col("__d") <= small).groupBy(*group).agg(
