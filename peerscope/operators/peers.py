@@ -29,8 +29,13 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str], null_safe: Sequ
     return join_keys(df, stats, keys, "left", [k for k in keys if k in null_safe])
 
 
+# Largest number of distinct values per group that one task may sort or buffer.
+SMALL_GROUP_VALUES = 100_000
+
+
 def competition_rank(
-    df: DataFrame, group: Sequence[str], score: str, alias: str = "rank", descending: bool = True, width: float = 0.01
+    df: DataFrame, group: Sequence[str], score: str, alias: str = "rank", descending: bool = True, width: float = 0.01,
+    small: int = SMALL_GROUP_VALUES,
 ) -> DataFrame:
     """Competition rank (1, 1, 3) of ``score`` within ``group``; null score, null rank.
 
@@ -40,16 +45,24 @@ def competition_rank(
     (one row per range) gives the rows in better ranges, and a window inside
     one range gives the better scores there. No task sees all the distinct
     scores of a large group; with scores on a 0-10 scale and the default
-    width, a range holds at most a hundredth of a point.
+    width, a range holds at most a hundredth of a point. When one
+    aggregation shows that every group has few distinct scores (at most
+    ``small``), the ranges are skipped and one window per group
+    runs over its distinct scores.
     """
     tally = df.where(F.col(score).isNotNull()).groupBy(*group, score).agg(F.count(F.lit(1)).alias("__n"))
+    widest = tally.groupBy(*group).agg(F.count(F.lit(1)).alias("__d")).agg(F.max("__d")).first()[0]
+    by_score = F.col(score).desc() if descending else F.col(score).asc()
+    if (widest or 0) <= small:
+        better = Window.partitionBy(*group).orderBy(by_score).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = tally.select(*group, score, (F.coalesce(F.sum("__n").over(better), F.lit(0)) + 1).cast("long").alias(alias))
+        return join_keys(df, ranks, [*group, score], "left", [*group])
     tally = tally.withColumn("__b", F.floor(F.col(score) / F.lit(width)))
     ranges = tally.groupBy(*group, "__b").agg(F.sum("__n").alias("__bn"))
     by_range = F.col("__b").desc() if descending else F.col("__b").asc()
     before = Window.partitionBy(*group).orderBy(by_range).rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(*group, "__b", F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__better_ranges"))
     scored = join_keys(tally, offsets, [*group, "__b"], "inner", [*group, "__b"])
-    by_score = F.col(score).desc() if descending else F.col(score).asc()
     inside = Window.partitionBy(*group, "__b").orderBy(by_score).rowsBetween(Window.unboundedPreceding, -1)
     ranks = scored.select(
         *group, score, (F.col("__better_ranges") + F.coalesce(F.sum("__n").over(inside), F.lit(0)) + 1).cast("long").alias(alias)
@@ -117,9 +130,6 @@ def means(df: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataF
     return df.groupBy(*group).agg(*[F.avg(c).alias(a) for a, c in columns.items()])
 
 
-SMALL_GROUP_VALUES = 100_000
-
-
 def exact_median(
     df: DataFrame, group: Sequence[str], value: str, alias: str = "median", parts: int = 128, small: int = SMALL_GROUP_VALUES
 ) -> DataFrame:

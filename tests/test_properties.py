@@ -41,7 +41,9 @@ def test_bucketed_ordinal_equals_row_number(spark, rows):
 def test_competition_rank_is_one_plus_strictly_better(spark, rows, width):
     data = [(g, s, i) for i, (g, s) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, s double, i long")
-    got = {r.i: r.rank for r in competition_rank(df, ["g"], "s", width=width).collect()}
+    # A bound of one distinct score per group sends groups down the range path.
+    small = 1 if width == 3.0 else 100_000
+    got = {r.i: r.rank for r in competition_rank(df, ["g"], "s", width=width, small=small).collect()}
     for g, s, i in data:
         want = None if s is None else 1 + sum(1 for g2, s2, _ in data if g2 == g and s2 is not None and s2 > s)
         assert got[i] == want
