@@ -59,6 +59,7 @@ def panel_as_of_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 
 
 def name_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator name catalog: trimmed keys and names, first row per key."""
     return _in(spark, tables_dir).names
 
 
@@ -80,96 +81,116 @@ def mart_or_base_scan(spark: SparkSession, tables_dir: str, mart_path: str | Non
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and write every mart under a fresh folder of the shared directory; return (mart, rows)."""
     return run_full_refresh(spark, _in(spark, tables_dir, "facts"), run_dir(spark, "refresh"))
 
 
 # ---------------------------------------------------------------- marts
 
 def entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide entity summary: panel, group size, size class and 18 dimension-rank columns."""
     i = _in(spark, tables_dir, "panel")
     return marts.entity_summary(i.panel, i.facts, i.predictions)
 
 
 def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension score, rank and regional group size per entity, period and dimension."""
     i = _in(spark, tables_dir)
     return marts.dimension_history(i.facts, i.panel)
 
 
 def indicator_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current fact with its name, peer means, tie-broken rank and group size."""
     i = _in(spark, tables_dir, "facts")
     return marts.indicator_detail(i.facts, i.names, i.panel)
 
 
 def region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and region: code, entity count, subregion list and count, score means."""
     return marts.region_summary(_in(spark, tables_dir).panel)
 
 
 def ranking_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Official rank and final score against the panel's previous period."""
     i = _in(spark, tables_dir, "panel")
     return marts.ranking_movement(i.panel, i.predictions)
 
 
 def peer_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity count and score means per period at region and subregion level."""
     return marts.peer_group_history(_in(spark, tables_dir).panel)
 
 
 def multi_cut_metric_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank on seven metrics within region and subregion cuts, with change since the previous period."""
     return marts.multi_cut_metric_ranking(_in(spark, tables_dir, "panel").panel)
 
 
 def indicator_peer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional medians of indicator score and raw value for groups of two or more entities."""
     return marts.indicator_peer_medians(_in(spark, tables_dir, "facts").facts, collapse_repeats=False)
 
 
 def size_class_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current panel plus the model's size class, matched on id, period and region."""
     i = _in(spark, tables_dir)
     return marts.size_class_enrichment(i.panel, i.predictions)
 
 
 def previous_observation_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each block's previous observed rank and period for the same entity, region and dimension."""
     return marts.previous_observation_ranks(_in(spark, tables_dir).facts)
 
 
 # ---------------------------------------------------------------- audits
 
 def name_identity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names shared by several entities in one region-period, and entities under several names."""
     return audits.name_identity_audit(_in(spark, tables_dir).panel)
 
 
 def imputation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period, dimension and indicator: missing values and imputed-flag disagreements."""
     return audits.imputation_profile(_in(spark, tables_dir).facts)
 
 
 def dimension_score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel dimension scores that disagree with the dimension score carried by the facts."""
     i = _in(spark, tables_dir)
     return audits.dimension_score_reconciliation(i.panel, i.facts)
 
 
 def prediction_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (entity_id, period) of the panel or the predictions: coverage, repeats, labels, score agreement."""
     i = _in(spark, tables_dir)
     return audits.prediction_consistency_check(i.predictions, i.panel)
 
 
 def class_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities per performance class, period and region."""
     i = _in(spark, tables_dir)
     return audits.class_status_counts(i.panel, i.predictions)
 
 
 def official_rank_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity-periods whose official rank differs from the competition rank of the final score."""
     return audits.official_rank_audit(_in(spark, tables_dir).panel)
 
 
 def weight_catalog_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weight dimension: rows, indicators, weight sum, null weights, repeats, unknown indicators."""
     i = _in(spark, tables_dir)
     return audits.weight_catalog_check(i.raw("dimension_weights"), i.raw("indicator_facts"))
 
 
 def delivery_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and period: rows, repeats, revised keys, late rows, NaN cells, missing scores."""
     i = _in(spark, tables_dir)
     return audits.delivery_quality_report(i.raw("panel_scores"), i.raw("indicator_facts"))
 
 
 def integral_column_narrowing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per double column: how many non-null values, and whether all are whole numbers."""
     i = _in(spark, tables_dir)
     return audits.integral_column_narrowing({t: i.raw(t) for t in ("panel_scores", "indicator_facts", "score_predictions")})
 
@@ -177,114 +198,138 @@ def integral_column_narrowing(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- catalog and text
 
 def indicator_slug_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slug of every indicator spelling found in the facts or the catalog."""
     i = _in(spark, tables_dir)
     return catalog.indicator_slug_keys(i.raw("indicator_facts"), i.catalog)
 
 
 def class_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display label of each distinct size class (null included)."""
     return catalog.class_label(_in(spark, tables_dir).predictions)
 
 
 def rank_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band of every dimension-history rank within its regional group size."""
     i = _in(spark, tables_dir)
     return catalog.rank_band(marts.dimension_history(i.facts, i.panel))
 
 
 def indicator_label_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display label of every indicator of the facts, and which rule gave it."""
     i = _in(spark, tables_dir)
     return catalog.indicator_label_resolution(i.facts, i.catalog, i.names)
 
 
 def indicator_direction_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether higher or lower values are better, for every indicator of the facts."""
     i = _in(spark, tables_dir)
     return catalog.indicator_direction_resolution(i.facts, i.catalog)
 
 
 def unit_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display value and unit flags of every current fact."""
     i = _in(spark, tables_dir, "facts")
     return catalog.unit_scaling(i.facts, i.catalog)
 
 
 def report_formatting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score, rank and value of every current fact as local-style report text."""
     i = _in(spark, tables_dir, "facts")
     return catalog.report_formatting(i.facts, i.catalog)
 
 
 def catalog_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Methodology, axis title and direction text of every indicator, with defaults."""
     i = _in(spark, tables_dir)
     return catalog.catalog_annotation(i.facts, i.catalog)
 
 
 def name_fold_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accent- and case-insensitive search and sort keys of every distinct entity name."""
     return catalog.name_fold_keys(_in(spark, tables_dir).panel)
 
 
 # ---------------------------------------------------------------- reports
 
 def peer_group_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each peer group's size and mean final score since the previous period."""
     panel = _in(spark, tables_dir, "panel").panel
     return reports.peer_group_trend(marts.peer_group_history(panel), panel)
 
 
 def plain_peer_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain regional medians: dimension scores per dimension, indicator scores and raw values per indicator."""
     return reports.plain_peer_median(_in(spark, tables_dir, "facts").facts)
 
 
 def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each peer group an indicator's statistics rest on."""
     i = _in(spark, tables_dir)
     return reports.indicator_coverage(i.facts, i.panel)
 
 
 def best_dimension_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best (smallest) dimension rank per period, region, dimension and entity name."""
     return reports.best_dimension_rank(_in(spark, tables_dir).facts)
 
 
 def largest_peer_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest regional group size each entity has been ranked against, overall and per dimension."""
     i = _in(spark, tables_dir, "panel")
     return reports.largest_peer_group(i.panel, i.facts)
 
 
 def overview_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period: regions, entities summed over regions, and distinct subregions."""
     return reports.overview_totals(_in(spark, tables_dir).panel)
 
 
 def region_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region summary rows numbered per period in natural region order (RF2 before RF10 before Sul)."""
     return reports.region_overview(marts.region_summary(_in(spark, tables_dir).panel))
 
 
 def region_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity summary rows in official order per region, with class label and six rank bands."""
     i = _in(spark, tables_dir, "panel")
     return reports.region_leaderboard(marts.entity_summary(i.panel, i.facts, i.predictions))
 
 
 def entity_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall and six dimension ranks against the previous calendar period, with movement."""
     i = _in(spark, tables_dir, "panel")
     return reports.entity_scorecard(i.panel, marts.entity_summary(i.panel, i.facts, i.predictions))
 
 
 def overall_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Official rank and final score over time, with the largest group size of the region."""
     return reports.overall_rank_history(_in(spark, tables_dir, "panel").panel)
 
 
 def dimension_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six dimension scores of each row beside the regional median (zero when missing)."""
     return reports.dimension_profile(_in(spark, tables_dir, "panel").panel)
 
 
 def dimension_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest k periods of each entity by overall and six dimension ranks, banded."""
     i = _in(spark, tables_dir, "panel", "facts")
     return reports.dimension_rank_matrix(i.panel, marts.entity_summary(i.panel, i.facts, i.predictions), i.facts)
 
 
 def dimension_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension rank and score per period, with the largest group size over the series."""
     i = _in(spark, tables_dir)
     return reports.dimension_trend(marts.dimension_history(i.facts, i.panel))
 
 
 def indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each indicator score beside the stored median, else the plain median, else zero."""
     return reports.indicator_profile(_in(spark, tables_dir, "facts").facts)
 
 
 def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest k periods of each entity by indicator, with banded tie-broken ranks."""
     i = _in(spark, tables_dir, "facts")
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     labels = catalog.indicator_label_resolution(i.facts, i.catalog, i.names)
@@ -292,59 +337,72 @@ def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator rank, score and raw value per period, with the series' largest group size."""
     i = _in(spark, tables_dir, "facts")
     return reports.indicator_rank_trend(marts.indicator_detail(i.facts, i.names, i.panel))
 
 
 def indicator_value_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator values over time against the regional median, both scaled for display."""
     i = _in(spark, tables_dir, "facts")
     return reports.indicator_value_vs_median(i.facts, i.catalog)
 
 
 def current_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity-period's indicators per dimension, numbered by rank and by label."""
     i = _in(spark, tables_dir, "facts")
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     return reports.current_indicators(detail, catalog.indicator_label_resolution(i.facts, i.catalog, i.names))
 
 
 def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and region, the k entities that rose most and the k that fell most."""
     i = _in(spark, tables_dir, "panel")
     return reports.top_movers(marts.ranking_movement(i.panel, i.predictions))
 
 
 def approx_peer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional indicator medians by ``percentile_approx``, for very large peer groups."""
     return reports.approx_peer_medians(_in(spark, tables_dir).facts, collapse_repeats=False)
 
 
 def approx_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct entity names per period and region by HyperLogLog++ (bounded memory per group)."""
     return reports.approx_group_sizes(_in(spark, tables_dir).panel)
 
 
 def ranking_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named panel rows in presentation order, numbered 1..n."""
     return reports.ranking_scan(_in(spark, tables_dir).panel)
 
 
 def blank_subregion_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows whose subregion is real: not null and not blank after trimming."""
     return reports.blank_subregion_filter(_in(spark, tables_dir).panel)
 
 
 def serving_text_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel with null entity, region and subregion text served as empty text."""
     return reports.serving_text_defaults(_in(spark, tables_dir).panel)
 
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest period with its entity, region and subregion counts, and the period range."""
     return reports.coverage_summary(_in(spark, tables_dir).panel)
 
 
 def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choice lists of the filters, each numbered in display order."""
     return reports.filter_domains(_in(spark, tables_dir).panel)
 
 
 def latest_five_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's k most recent periods, recency 1 being the latest."""
     return reports.latest_five_periods(_in(spark, tables_dir).panel)
 
 
 def entity_full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One drill-down report row per entity-period with every section nested."""
     i = _in(spark, tables_dir, "panel", "facts")
     summary = marts.entity_summary(i.panel, i.facts, i.predictions)
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
@@ -358,21 +416,25 @@ def entity_full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- filter requests
 
 def optional_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct entities and mean final score of the slice each request selects."""
     i = _in(spark, tables_dir)
     return requests.optional_slice(i.raw("filter_requests"), i.panel)
 
 
 def period_predecessor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request with a period, the latest earlier period of the panel."""
     i = _in(spark, tables_dir)
     return requests.period_predecessor(i.raw("filter_requests"), i.panel)
 
 
 def entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve (period, name, optional region) to one panel entity, first match winning."""
     i = _in(spark, tables_dir)
     return requests.entity_resolution(i.raw("filter_requests"), i.panel)
 
 
 def selection_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate each request against its period's hierarchy, dropping what is out of scope."""
     i = _in(spark, tables_dir)
     return requests.selection_validation(i.raw("filter_requests"), i.panel)
 
@@ -380,6 +442,7 @@ def selection_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_to_end(query) -> None:
+    """Wait for an available-now stream to read everything, re-raising its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
