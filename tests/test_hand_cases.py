@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from builders import fact_rows, panel_rows, rows_df, small_panel
 from peerscope import schema
 from peerscope.functions.classes import class_status, rank_band
-from peerscope.functions.formatting import rank_text, value_text
+from peerscope.functions.formatting import int_text, rank_text, value_text
 from peerscope.functions.text import natural_key, region_code
 from peerscope.operators.periods import calendar
 from peerscope.plans import audits, marts, reports
@@ -160,6 +160,8 @@ def test_formatting_examples(spark):
     out = df.select(value_text(F.col("v"), F.col("pct"), F.col("money")).alias("t"), rank_text(F.col("r")).alias("rk")).collect()
     assert [r.t for r in out] == ["45,67%", "R$ 1.234,50", "-", "2,67"]
     assert [r.rk for r in out] == ["3º", "-", "1º", "12º"]
+    whole = spark.createDataFrame([(1234.0,), (1234567.4,), (None,)], "v double").select(int_text(F.col("v")).alias("t")).collect()
+    assert [r.t for r in whole] == ["1.234", "1.234.567", "-"]
 
 
 def test_natural_region_order(spark):
@@ -178,3 +180,12 @@ def test_integral_column_narrowing_examples(spark):
     df = spark.createDataFrame([(1.0, 1.0, None), (None, 2.5, None), (3.0, None, None)], "a double, b double, c double")
     out = {r.column_name: (r.narrowed, r.non_null) for r in audits.integral_column_narrowing({"t": df}).collect()}
     assert out == {"a": (True, 2), "b": (False, 2), "c": (False, 0)}
+
+
+def test_cluster_settings_scale_with_input():
+    from peerscope.session import cluster_conf
+
+    small, large = cluster_conf(1 << 30), cluster_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
