@@ -268,6 +268,12 @@ def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.indicator_coverage(i.facts, i.panel)
 
 
+def dimension_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period, region, dimension and entity name: its position in the dimension's list."""
+    i = _in(spark, tables_dir, "facts")
+    return reports.dimension_positions(i.facts, i.panel)
+
+
 def best_dimension_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best (smallest) dimension rank per period, region, dimension and entity name."""
     return reports.best_dimension_rank(_in(spark, tables_dir).facts)

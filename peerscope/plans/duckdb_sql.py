@@ -327,6 +327,17 @@ SELECT c.period, c.region, c.dimension, c.indicator, s.group_size, c.fact_entiti
 FROM counts c LEFT JOIN sizes s ON c.period = s.period AND c.region IS NOT DISTINCT FROM s.region
 """).replace("\n, counts", ",\ncounts", 1)
 
+DIMENSION_POSITIONS_SQL = with_base("""
+, best AS (SELECT period, region, dimension, entity, min(rank_dimension) AS rank FROM current_facts GROUP BY ALL),
+first_rank AS (
+  SELECT period, region, dimension, entity, rank_dimension AS h FROM (
+    SELECT *, row_number() OVER (PARTITION BY period, region, dimension, entity ORDER BY entity_id) AS rn__ FROM history) WHERE rn__ = 1)
+SELECT b.period, b.region, b.dimension, b.entity, coalesce(f.h, b.rank) AS rank,
+  CASE WHEN f.h IS NOT NULL THEN 'history' WHEN b.rank IS NOT NULL THEN 'facts' END AS source
+FROM best b LEFT JOIN first_rank f ON f.period = b.period AND f.region IS NOT DISTINCT FROM b.region
+  AND f.dimension IS NOT DISTINCT FROM b.dimension AND f.entity IS NOT DISTINCT FROM b.entity
+""").replace("\n, best", ",\nbest", 1)
+
 BEST_DIMENSION_RANK_SQL = with_base("SELECT period, region, dimension, entity, min(rank_dimension) AS rank FROM current_facts GROUP BY ALL")
 
 LARGEST_PEER_GROUP_SQL = with_base("""
@@ -543,6 +554,7 @@ QUERY_SQL: dict[str, str] = {
     "plain_peer_median": PLAIN_PEER_MEDIAN_SQL,
     "best_dimension_rank": BEST_DIMENSION_RANK_SQL,
     "indicator_coverage": INDICATOR_COVERAGE_SQL,
+    "dimension_positions": DIMENSION_POSITIONS_SQL,
     "largest_peer_group": LARGEST_PEER_GROUP_SQL,
     "overview_totals": OVERVIEW_TOTALS_SQL,
     "region_overview": REGION_OVERVIEW_SQL,

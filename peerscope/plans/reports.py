@@ -20,7 +20,7 @@ from peerscope.operators.keys import join_keys, per_distinct
 from peerscope.operators.peers import attach, attach_medians, group_sizes, ordinal, ordinal_global, rank_buckets
 from peerscope.operators.periods import calendar, with_prev_period
 from peerscope.plans.catalog import scaled_facts
-from peerscope.plans.marts import dimension_blocks, indicator_peer_medians
+from peerscope.plans.marts import dimension_blocks, dimension_history, indicator_peer_medians
 
 DIMENSIONS = schema.DIMENSIONS
 PANEL_OUT = [f.name for f in schema.PANEL.fields]
@@ -302,6 +302,23 @@ def best_dimension_rank(facts: DataFrame) -> DataFrame:
     return facts.groupBy("period", "region", "dimension", "entity").agg(F.min("rank_dimension").alias("rank"))
 
 
+def dimension_positions(facts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per period, region, dimension and entity name: its position in the dimension's list.
+
+    The rank is the dimension-history rank of the entity carrying the name
+    (the smallest id when several share it), else the best dimension rank of
+    the name in the facts; ``source`` says which. Names are compared as
+    given, a null name being a value of its own.
+    """
+    keys = ["period", "region", "dimension", "entity"]
+    history = dimension_history(facts, panel)
+    first = history.groupBy(*keys).agg(F.min(F.struct("entity_id", "rank_dimension")).alias("__f"))
+    first = first.select(*keys, F.col("__f.rank_dimension").alias("__history"))
+    out = join_keys(best_dimension_rank(facts), first, keys, "left", ["region", "dimension", "entity"])
+    source = F.when(F.col("__history").isNotNull(), F.lit("history")).when(F.col("rank").isNotNull(), F.lit("facts"))
+    return out.select(*keys, F.coalesce("__history", "rank").alias("rank"), source.alias("source"))
+
+
 def indicator_profile(facts: DataFrame) -> DataFrame:
     """Each indicator score beside the stored median, else the plain median, else zero."""
     peer = ["period", "region", "dimension", "indicator"]
