@@ -67,12 +67,15 @@ def previous_observation_ranks(facts: DataFrame, blocks: DataFrame | None = None
     return previous_observation(blocks, ["entity_id", "region", "dimension"], {"prev_period": "period", "prev_rank": "rank_dimension"})
 
 
-def entity_summary(panel: DataFrame, facts: DataFrame, predictions: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+def entity_summary(
+    panel: DataFrame, facts: DataFrame, predictions: DataFrame, blocks: DataFrame | None = None, enriched: DataFrame | None = None
+) -> DataFrame:
     """Wide entity summary: panel, group size, size class and 18 dimension-rank columns.
 
     The dimension ranks are pivoted in one aggregation over the declared
     dimension list, so all 18 columns exist even when a dimension is absent.
-    ``blocks`` may pass already-built dimension blocks.
+    ``blocks`` may pass already-built dimension blocks and ``enriched`` an
+    already-built size-class enrichment of the panel.
     """
     prev = previous_observation_ranks(facts, blocks)
     wide = prev.groupBy("entity_id", "period", "region").pivot("dimension", list(DIMENSIONS)).agg(
@@ -84,7 +87,7 @@ def entity_summary(panel: DataFrame, facts: DataFrame, predictions: DataFrame, b
         "region",
         *[F.col(f"{d}_{m}").cast("long").alias(f"{m}_{d}") for d in DIMENSIONS for m in ("rank", "prev_rank", "prev_period")],
     )
-    enriched = size_class_enrichment(panel, predictions)
+    enriched = size_class_enrichment(panel, predictions) if enriched is None else enriched
     out = attach(enriched, group_sizes(panel), ["period", "region"])
     out = attach(out, wide, ["entity_id", "period", "region"])
     return out.select(
@@ -172,14 +175,16 @@ def peer_group_history(panel: DataFrame) -> DataFrame:
     )
 
 
-def ranking_movement(panel: DataFrame, predictions: DataFrame) -> DataFrame:
+def ranking_movement(panel: DataFrame, predictions: DataFrame, enriched: DataFrame | None = None) -> DataFrame:
     """Official rank and final score against the panel's previous period.
 
     The previous row shares the entity name and region (nulls matching) at
-    the calendar predecessor; several matches give several rows.
+    the calendar predecessor; several matches give several rows. ``enriched``
+    may pass an already-built size-class enrichment of the panel.
     """
     cal = calendar(panel)
-    cur = with_prev_period(size_class_enrichment(panel, predictions), cal)
+    enriched = size_class_enrichment(panel, predictions) if enriched is None else enriched
+    cur = with_prev_period(enriched, cal)
     prev = panel.select(
         F.col("entity").alias("__e"), F.col("region").alias("__g"), F.col("period").alias("__p"),
         F.col("rank_region").alias("prev_rank"), F.col("score_final").alias("prev_score_final"),

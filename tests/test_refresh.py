@@ -23,6 +23,10 @@ def test_refresh_counts_and_repeatability(spark, small_dir, tmp_path):
         a = spark.read.parquet(str(tmp_path / "a" / name))
         b = spark.read.parquet(str(tmp_path / "b" / name))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for name in ("entity_summary", "ranking_movement"):
+        written = spark.read.parquet(str(tmp_path / "a" / name))
+        alone = getattr(jobs, name)(spark, small_dir).select(*written.columns)
+        assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, name
     # Writing again into the same folder replaces every table.
     again = {r.mart: r.rows for r in full_refresh(spark, Inputs(spark, small_dir), str(tmp_path / "a")).collect()}
     assert again == first
