@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ANCHOR_WORDS = 4
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 2
 SENT = "shard int, block int, hashes binary, first binary"
 ANSWER = "block int, shard int, found binary"
 RESULT = "doc_id long, n_words long, n_removed long, text string"
