@@ -48,10 +48,14 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.symbols = {b: s for s, b in byte_symbols().items()}
+        self.stops = {s: pack(self.tokenizer.encode(s, add_special_tokens=False).ids) for s in ".,;:!?"}
         self.units = UnitCache(self._unit)
 
     def _unit(self, unit: str) -> bytes:
-        if unit[1:].isalpha():  # one piece, which the library's model can take directly
+        word = unit[1:] if unit[0] == " " else ""
+        if word[-1:] in self.stops and word[:-1].isalpha():  # two pieces, the first often known
+            return self.units[word[:-1]] + self.stops[word[-1]]
+        if word.isalpha():  # one piece, which the library's model can take directly
             return pack([t.id for t in self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(self.symbols))])
         return pack(self.tokenizer.encode(unit, add_special_tokens=False).ids)
 
