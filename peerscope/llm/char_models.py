@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 ORDER, SYMBOL_BITS = 4, 6
 SYMBOLS = 1 << SYMBOL_BITS
 EDGE = " " * (ORDER - 1)
-COUNTED_WORDS = 1_000_000
-KNOWN_WORDS = 1_000_000
+COUNTED_WORDS = 250_000
+KNOWN_WORDS = 200_000
+ASCII_SYMBOLS = np.array([28 + c % 4 for c in range(128)], np.int64)
+ASCII_SYMBOLS[32], ASCII_SYMBOLS[48:58], ASCII_SYMBOLS[97:123] = 0, 27, np.arange(1, 27)
 
 
 def symbols(text: str) -> np.ndarray:
     """Symbols of a text: 0 for a space, 1-26 for letters, 27 for digits, 28-31 for other ASCII, 32-63 beyond."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    table = np.array([28 + c % 4 for c in range(128)], np.int64)
-    table[32], table[48:58], table[97:123] = 0, 27, np.arange(1, 27)
-    return np.where(points < 128, table[np.minimum(points, 127)], 32 + (points & 31))
+    return np.where(points < 128, ASCII_SYMBOLS[np.minimum(points, 127)], 32 + (points & 31))
 
 
 def word_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,22 +131,26 @@ def fit_models(counts: DataFrame, modified: bool) -> dict[str | None, CharModel]
 
 
 class WordScorer:
-    """Log probability of words under every model, each word looked up once; emptied when full, to bound memory."""
+    """Log probability of words under every model, each word looked up once.
+
+    Keeps the first ``KNOWN_WORDS`` words, which hold the frequent ones, and
+    the words of one text; so memory doesn't grow with the vocabulary.
+    """
 
     def __init__(self, models: list[CharModel]):
         self.models = models
-        self._clear()
-
-    def _clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.passing: list[str] = []
         self.table = np.empty((0, len(self.models) + 1))
         self.used = 0
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """A number for each word, the same for equal words and valid until the next call."""
-        if len(self.known) > KNOWN_WORDS:
-            self._clear()
+        for word in self.passing:
+            del self.known[word]
+        self.used -= len(self.passing)
         new = list(set(words).difference(self.known))
+        self.passing = new if len(self.known) + len(new) > KNOWN_WORDS else []
         if new:
             keys, word = word_keys(new)
             columns = [np.bincount(word, m.log_p(keys), len(new)) for m in self.models]
