@@ -94,9 +94,9 @@ def region_code(c: Column) -> Column:
     gives empty text.
     """
     t = trim_ws(c)
-    code = F.regexp_extract(t, "(?i)(RF\\s*\\d+)", 1)
+    code = F.regexp_extract(t, f"(?i)(RF{WHITE_SPACE}*\\d+)", 1)
     head = trim_ws(F.substring_index(F.substring_index(t, "—", 1), "-", 1))
-    return F.when(c.isNull(), F.lit("")).when(code != "", F.upper(F.regexp_replace(code, "\\s", ""))).otherwise(head)
+    return F.when(c.isNull(), F.lit("")).when(code != "", F.upper(F.regexp_replace(code, WHITE_SPACE, ""))).otherwise(head)
 
 
 def natural_key(c: Column) -> Column:

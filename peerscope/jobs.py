@@ -54,7 +54,7 @@ def facts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_as_of_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The current panel as it stood at load time ``as_of`` (UTC)."""
-    ts = F.to_utc_timestamp(F.lit(as_of).cast("timestamp"), F.current_timezone())
+    ts = F.lit(f"{as_of}+00:00").cast("timestamp")
     return panel_as_of(_in(spark, tables_dir).raw("panel_scores"), ts)
 
 
@@ -80,9 +80,9 @@ def mart_or_base_scan(spark: SparkSession, tables_dir: str, mart_path: str | Non
     return marts.indicator_detail(i.facts, i.names, i.panel)
 
 
-def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and write every mart under a fresh folder of the shared directory; return (mart, rows)."""
-    return run_full_refresh(spark, _in(spark, tables_dir, "facts"), run_dir(spark, "refresh"))
+def full_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild every mart and replace it under ``target``, by default a fresh folder of the shared directory; return (mart, rows)."""
+    return run_full_refresh(spark, _in(spark, tables_dir, "facts"), target or run_dir(spark, "refresh"))
 
 
 # ---------------------------------------------------------------- marts
@@ -446,6 +446,7 @@ def selection_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
+# A stream resumes where it stopped when it is given the same ``state`` folder again.
 
 def _stream_to_end(query) -> None:
     """Wait for an available-now stream to read everything, re-raising its failure."""
@@ -454,25 +455,25 @@ def _stream_to_end(query) -> None:
         raise query.exception()
 
 
-def stream_panel_deliveries(spark: SparkSession, tables_dir: str, landing: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_panel_deliveries(spark: SparkSession, tables_dir: str, landing: str | None = None, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Stream panel deliveries into the current panel table; return the table once all are read."""
-    paths = upsert.StreamPaths(run_dir(spark, "panel_stream"))
+    paths = upsert.StreamPaths(state or run_dir(spark, "panel_stream"))
     src = landing or upsert.exact_file_glob(table_path(tables_dir, "panel_scores"))
     _stream_to_end(upsert.start_panel_upsert(spark, src, paths, max_files))
     return upsert.read_current_panel(spark, paths)
 
 
-def stream_fact_deliveries(spark: SparkSession, tables_dir: str, landing: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_fact_deliveries(spark: SparkSession, tables_dir: str, landing: str | None = None, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Stream fact deliveries into the current facts table; return it once all are read."""
-    paths = upsert.StreamPaths(run_dir(spark, "fact_stream"))
+    paths = upsert.StreamPaths(state or run_dir(spark, "fact_stream"))
     src = landing or upsert.exact_file_glob(table_path(tables_dir, "indicator_facts"))
     _stream_to_end(upsert.start_fact_upsert(spark, src, paths, max_files))
     return upsert.read_current_facts(spark, paths)
 
 
-def stream_region_summary(spark: SparkSession, tables_dir: str, landing: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_region_summary(spark: SparkSession, tables_dir: str, landing: str | None = None, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Keep the region summary current while panel deliveries stream in; return its final state."""
-    paths = upsert.StreamPaths(run_dir(spark, "summary_stream"))
+    paths = upsert.StreamPaths(state or run_dir(spark, "summary_stream"))
     src = landing or upsert.exact_file_glob(table_path(tables_dir, "panel_scores"))
     _stream_to_end(upsert.start_panel_upsert(spark, src, paths, max_files, with_summary=True))
     return upsert.read_summary(spark, paths)

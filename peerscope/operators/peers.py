@@ -29,13 +29,8 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str], null_safe: Sequ
     return join_keys(df, stats, keys, "left", [k for k in keys if k in null_safe])
 
 
-# Largest number of distinct values per group that one task may sort or buffer.
-SMALL_GROUP_VALUES = 100_000
-
-
 def competition_rank(
     df: DataFrame, group: Sequence[str], score: str, alias: str = "rank", descending: bool = True, width: float = 0.01,
-    small: int = SMALL_GROUP_VALUES,
 ) -> DataFrame:
     """Competition rank (1, 1, 3) of ``score`` within ``group``; null score, null rank.
 
@@ -45,18 +40,10 @@ def competition_rank(
     (one row per range) gives the rows in better ranges, and a window inside
     one range gives the better scores there. No task sees all the distinct
     scores of a large group; with scores on a 0-10 scale and the default
-    width, a range holds at most a hundredth of a point. When one
-    aggregation shows that every group has few distinct scores (at most
-    ``small``), the ranges are skipped and one window per group
-    runs over its distinct scores.
+    width, a range holds at most a hundredth of a point.
     """
     tally = df.where(F.col(score).isNotNull()).groupBy(*group, score).agg(F.count(F.lit(1)).alias("__n"))
-    widest = tally.groupBy(*group).agg(F.count(F.lit(1)).alias("__d")).agg(F.max("__d")).first()[0]
     by_score = F.col(score).desc() if descending else F.col(score).asc()
-    if (widest or 0) <= small:
-        better = Window.partitionBy(*group).orderBy(by_score).rowsBetween(Window.unboundedPreceding, -1)
-        ranks = tally.select(*group, score, (F.coalesce(F.sum("__n").over(better), F.lit(0)) + 1).cast("long").alias(alias))
-        return join_keys(df, ranks, [*group, score], "left", [*group])
     tally = tally.withColumn("__b", F.floor(F.col(score) / F.lit(width)))
     ranges = tally.groupBy(*group, "__b").agg(F.sum("__n").alias("__bn"))
     by_range = F.col("__b").desc() if descending else F.col("__b").asc()
@@ -130,48 +117,28 @@ def means(df: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataF
     return df.groupBy(*group).agg(*[F.avg(c).alias(a) for a, c in columns.items()])
 
 
-def exact_median(
-    df: DataFrame, group: Sequence[str], value: str, alias: str = "median", parts: int = 128, small: int = SMALL_GROUP_VALUES
-) -> DataFrame:
-    """Exact interpolated median of ``value`` per group, with bounded work per task.
+def value_range(c: Column, per_doubling: int = 64) -> Column:
+    """Number of the range that a value lies in; ranges follow the order of the values.
 
-    Returns (group..., ``alias``, ``alias``_count) for groups with a non-null
-    value. Spark's ``median`` merges every distinct value of a group in one
-    task, so distinct values are first counted per group (partial
-    aggregation). A group with at most ``small`` distinct values takes its
-    median from those counts with ``percentile(value, 0.5, count)``, whose
-    buffer is bounded by ``small``. A larger group is cut into ``parts``
-    ranges at approximate quantiles of its distinct values (a bounded
-    sketch); a window over the range counts locates the one or two ranges
-    holding the middle positions, and only those are ordered value by value.
-    For an even count the median is ``lo + (hi - lo) / 2``, the interpolation
-    of Spark's ``median``.
-
-    One aggregation first measures the widest group (HyperLogLog distinct
-    count, a bounded sketch per group; one number reaches the driver). When
-    every group is well below ``small`` distinct values, Spark's ``median``
-    is used directly, its buffer being bounded by that measure.
+    Each doubling of the magnitude has ``per_doubling`` ranges, so the cuts
+    depend on the value alone and suit any scale. Zero has a range of its own.
     """
-    present = df.where(F.col(value).isNotNull())
-    widest = present.groupBy(*group).agg(F.approx_count_distinct(value, 0.05).alias("__d")).agg(F.max("__d")).first()[0]
-    if (widest or 0) <= small // 2:
-        return present.groupBy(*group).agg(F.median(value).alias(alias), F.count(value).alias(f"{alias}_count"))
-    values = present.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
-    spread = values.groupBy(*group).agg(F.count(F.lit(1)).alias("__d"), F.sum("__n").alias("__total"))
-    sized = join_keys(values, spread, list(group), "inner", list(group))
-    few = sized.where(F.col("__d") <= small).groupBy(*group).agg(
-        F.percentile(F.col(value), F.lit(0.5), F.col("__n")).alias(alias), F.max("__total").cast("long").alias(f"{alias}_count")
-    )
-    many = sized.where(F.col("__d") > small).drop("__d", "__total")
-    return few.unionByName(_ranged_median(many, group, value, alias, parts))
+    size = F.floor(F.log2(F.abs(c)) * per_doubling) + 2000 * per_doubling
+    return F.when(c > 0, size).when(c < 0, -size).otherwise(F.lit(0)).cast("long")
+
 
+def exact_median(df: DataFrame, group: Sequence[str], value: str, alias: str = "median") -> DataFrame:
+    """Exact interpolated median of ``value`` per group, with bounded work per task.
 
-def _ranged_median(values: DataFrame, group: Sequence[str], value: str, alias: str, parts: int) -> DataFrame:
-    """Median of (group, value, __n) rows of large groups, ordering only the middle ranges."""
-    cut_points = [i / parts for i in range(1, parts)]
-    cuts = values.groupBy(*group).agg(F.percentile_approx(value, cut_points, 10 * parts).alias("__cuts"))
-    tagged = join_keys(values, cuts, list(group), "inner", list(group))
-    tagged = tagged.withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
+    Returns (group..., ``alias``, ``alias``_count) for groups with a non-null
+    value. Values are counted per distinct value (partial aggregation) and
+    per range of values; a window over the range counts locates the one or two
+    ranges holding the middle positions, and only those are ordered value by
+    value. For an even count the median is ``lo + (hi - lo) / 2``, the
+    interpolation of Spark's ``median``.
+    """
+    values = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    tagged = values.withColumn("__b", value_range(F.col(value)))
     ranges = tagged.groupBy(*group, "__b").agg(F.sum("__n").alias("__bn"))
     before = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(

@@ -461,13 +461,13 @@ def entity_full_report(
     """One drill-down report row per entity-period with every section nested.
 
     Sections are bounded per entity-period (seven cards, six dimensions, one
-    entry per indicator, the latest five periods of the trend), so collecting
+    entry per indicator, one trend point per period), so collecting
     them per key stays small; all keys are distributed by the aggregations'
-    shuffles. The trend is a sliding window over the entity's own series in
-    its region (this period and the four before it).
+    shuffles. The trend is the entity's own series in its region up to this
+    period.
     """
     key = ["entity_id", "period"]
-    recent = Window.partitionBy("entity_id", "region").orderBy("period").rowsBetween(-4, Window.currentRow)
+    recent = Window.partitionBy("entity_id", "region").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     point = F.struct("period", "rank_region", "score_final", "group_size", *[F.col(f"rank_{d}") for d in DIMENSIONS])
     trend = summary.select(*key, F.collect_list(point).over(recent).alias("trend"))
     cards = scorecard.groupBy(*key).agg(

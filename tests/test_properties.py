@@ -41,9 +41,7 @@ def test_bucketed_ordinal_equals_row_number(spark, rows):
 def test_competition_rank_is_one_plus_strictly_better(spark, rows, width):
     data = [(g, s, i) for i, (g, s) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, s double, i long")
-    # A bound of one distinct score per group sends groups down the range path.
-    small = 1 if width == 3.0 else 100_000
-    got = {r.i: r.rank for r in competition_rank(df, ["g"], "s", width=width, small=small).collect()}
+    got = {r.i: r.rank for r in competition_rank(df, ["g"], "s", width=width).collect()}
     for g, s, i in data:
         want = None if s is None else 1 + sum(1 for g2, s2, _ in data if g2 == g and s2 is not None and s2 > s)
         assert got[i] == want
@@ -76,14 +74,12 @@ def test_whole_row_and_pruned_forms_agree(spark, rows):
 @settings(max_examples=10, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([1.0, 2.0, 2.0]))), min_size=1, max_size=80),
-    st.sampled_from([2, 5, 128]),
-    st.sampled_from([0, 3, 100_000]),
 )
-def test_exact_median_matches_spark_median(spark, rows, parts, small):
+def test_exact_median_matches_spark_median(spark, rows):
     from peerscope.operators.peers import exact_median
 
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.m, r.m_count) for r in exact_median(df, ["g"], "v", "m", parts=parts, small=small).collect()}
+    got = {r.g: (r.m, r.m_count) for r in exact_median(df, ["g"], "v", "m").collect()}
     want = {r.g: (r.m, r.n) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("v").alias("n")).where("n > 0").collect()}
     assert got.keys() == want.keys()
     for g, (m, n) in want.items():

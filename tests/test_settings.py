@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from compare import diff, duck, spark_rows, unmatched
 from peerscope import jobs
 from peerscope.plans.duckdb_sql import QUERY_SQL
@@ -34,3 +35,19 @@ def test_partitioning_does_not_change_results(spark, small_dir):
     for a, b in zip(*results):
         left, right = unmatched(a, b)
         assert not left and not right
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
+def test_load_time_is_utc_in_every_session(spark, small_dir, tmp_path, zone):
+    from pyspark.sql import functions as F
+
+    panel = spark.read.parquet(f"{small_dir}/panel_scores.parquet").limit(1)
+    second = F.timestamp_seconds(F.unix_seconds(F.lit("2020-06-30 12:00:00+00:00").cast("timestamp")) + F.col("shift"))
+    rows = panel.drop("loaded_at", "entity_id").join(spark.createDataFrame([(1, -1), (2, 1)], "entity_id long, shift long")).withColumn("loaded_at", second)
+    rows.drop("shift").write.parquet(f"{tmp_path}/panel_scores.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert [r.entity_id for r in jobs.panel_as_of_load(spark, str(tmp_path), "2020-06-30 12:00:00").collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
