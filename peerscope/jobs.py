@@ -2,7 +2,7 @@
 
 Every job reads the whole delivered tables it needs (``<name>.parquet`` in
 the folder), derives the current panel and facts, and returns its result as
-a lazy DataFrame. Jobs that must write (ingest, refresh, streams) write under
+a DataFrame. Jobs that must write (ingest, refresh, streams) write under
 a fresh folder of the session's shared checkpoint directory and return what
 they wrote, read back.
 """
@@ -14,19 +14,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.plans import audits, catalog, marts, reports, requests
+from peerscope.plans import audits, catalog, changes, marts, reports, requests, slices
 from peerscope.plans.inputs import Inputs
 from peerscope.plans.refresh import full_refresh as run_full_refresh
 from peerscope.session import run_dir
 from peerscope.sources import headers as header_ops
 from peerscope.sources.ingest import current_panel, panel_as_of
 from peerscope.sources.sinks import read_table_if_present, write_table
-from peerscope.sources.tables import table_path
+from peerscope.sources.tables import scan, table_path
 from peerscope.streaming import upsert
 
 # Load time used by ``panel_as_of_load`` when none is given: the panel as it
 # stood at the end of 2020 (UTC), before the later loads and revisions.
 DEFAULT_AS_OF = "2020-12-31 23:59:59.999999"
+# When the latest yearly load began (UTC).
+LATEST_YEARLY_LOAD = "2025-01-01 00:00:00"
 
 
 def _in(spark: SparkSession, tables_dir: str, *keep: str) -> Inputs:
@@ -70,14 +72,10 @@ def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalized
 
 
-def mart_or_base_scan(spark: SparkSession, tables_dir: str, mart_path: str | None = None) -> DataFrame:
-    """Indicator detail from the written mart, or built from the fact sheets when it is missing or empty."""
-    path = mart_path or os.path.join(tables_dir, "indicator_detail")
-    written = read_table_if_present(spark, path)
-    if written is not None:
-        return written
-    i = _in(spark, tables_dir, "facts")
-    return marts.indicator_detail(i.facts, i.names, i.panel)
+def mart_or_base_scan(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Indicator detail as a refresh wrote it in ``marts_dir``, or built from the fact sheets when it is missing or empty."""
+    written = read_table_if_present(spark, table_path(marts_dir or tables_dir, "indicator_detail"))
+    return indicator_detail(spark, tables_dir) if written is None else written
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -335,11 +333,11 @@ def indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest k periods of each entity by indicator, with banded tie-broken ranks."""
-    i = _in(spark, tables_dir, "facts")
+    """For each selected period of an entity, its latest k periods by indicator, with banded tie-broken ranks."""
+    i = _in(spark, tables_dir, "panel", "facts")
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     labels = catalog.indicator_label_resolution(i.facts, i.catalog, i.names)
-    return reports.indicator_rank_matrix(detail, labels)
+    return reports.indicator_rank_matrix(i.panel, detail, labels)
 
 
 def indicator_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,6 +443,65 @@ def selection_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.selection_validation(i.raw("filter_requests"), i.panel)
 
 
+# ---------------------------------------------------------------- changes
+
+def dimension_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each dimension's rank and score since the entity's previous observation."""
+    i = _in(spark, tables_dir)
+    return changes.dimension_movement(marts.dimension_history(i.facts, i.panel))
+
+
+def movement_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each indicator's score changed since the previous observation, the largest change first."""
+    return changes.movement_drivers(_in(spark, tables_dir, "facts").facts)
+
+
+def reweighted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks on scores recomputed from indicators and published weights, beside the official ones."""
+    i = _in(spark, tables_dir)
+    return changes.reweighted_ranking(i.panel, i.facts, i.raw("dimension_weights"))
+
+
+def restatement_report(spark: SparkSession, tables_dir: str, since: str = LATEST_YEARLY_LOAD) -> DataFrame:
+    """Entity-periods added, and published figures changed, by what was loaded from ``since`` (UTC) on."""
+    before, after = Inputs(spark, tables_dir, frozenset({"panel"}), since), _in(spark, tables_dir, "panel")
+    return changes.restatement_report(*[marts.entity_summary(i.panel, i.facts, i.predictions) for i in (before, after)])
+
+
+# ---------------------------------------------------------------- slices of written marts
+
+def _written_mart(spark: SparkSession, tables_dir: str, marts_dir: str | None, build) -> DataFrame:
+    """The mart that ``build`` makes as a refresh wrote it in ``marts_dir``; without a folder it is written first."""
+    if marts_dir is None:
+        marts_dir = run_dir(spark, "marts")
+        write_table(build(spark, tables_dir), table_path(marts_dir, build.__name__))
+    return scan(spark, marts_dir, build.__name__)
+
+
+def entity_summary_slice(
+    spark: SparkSession, tables_dir: str, marts_dir: str | None = None,
+    period: int | None = 2024, region: str | None = None, subregion: str | None = None, entity: str | None = None,
+) -> DataFrame:
+    """Rows of the written entity summary that a page asks for, in display order."""
+    summary = _written_mart(spark, tables_dir, marts_dir, entity_summary)
+    return slices.entity_summary_slice(summary, period=period, region=region, subregion=subregion, entity=entity)
+
+
+def regional_median_slice(
+    spark: SparkSession, tables_dir: str, marts_dir: str | None = None,
+    dimension: str = "health", region: str | None = None, period: int | None = None, indicator: str | None = None,
+) -> DataFrame:
+    """Rows of the written regional medians that a page asks for, in display order."""
+    medians = _written_mart(spark, tables_dir, marts_dir, indicator_peer_medians)
+    return slices.regional_median_slice(medians, dimension, region=region, period=period, indicator=indicator)
+
+
+def request_answers(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Every stored request for an entity answered from the written marts."""
+    written = [_written_mart(spark, tables_dir, marts_dir, build) for build in (entity_summary, indicator_detail, indicator_peer_medians)]
+    return slices.request_answers(_in(spark, tables_dir).raw("filter_requests"), *written)
+
+
 # ---------------------------------------------------------------- streams
 # A stream resumes where it stopped when it is given the same ``state`` folder again.
 

@@ -184,6 +184,15 @@ NAME_CATALOG_LOAD_SQL = with_base("SELECT * FROM names")
 SIZE_CLASS_ENRICHMENT_SQL = with_base("SELECT * FROM enriched")
 RANKING_MOVEMENT_SQL = with_base("SELECT * FROM movement")
 DIMENSION_HISTORY_SQL = with_base("SELECT * FROM history")
+DIMENSION_MOVEMENT_SQL = with_base("""
+, steps AS (
+  SELECT *, lag(period) OVER w AS prev_period, lag(rank_dimension) OVER w AS prev_rank, lag(score_dimension) OVER w AS prev_score
+  FROM history WINDOW w AS (PARTITION BY entity_id, region, dimension ORDER BY period))
+SELECT entity_id, entity, period, region, dimension, prev_period, rank_dimension, prev_rank, prev_rank - rank_dimension AS rank_delta,
+  CASE sign(prev_rank - rank_dimension) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'unchanged' ELSE 'no_history' END AS movement,
+  abs(prev_rank - rank_dimension) AS magnitude, score_dimension, prev_score, score_dimension - prev_score AS score_delta
+FROM steps
+""").replace("\n, steps", ",\nsteps", 1)
 PREVIOUS_OBSERVATION_RANKS_SQL = with_base("SELECT entity_id, period, region, dimension, rank_dimension, prev_period, prev_rank FROM prev_obs")
 INDICATOR_DETAIL_SQL = with_base("SELECT * FROM detail")
 INDICATOR_PEER_MEDIANS_SQL = with_base("SELECT period, region, dimension, indicator, median_score, median_raw, entity_count FROM medians")
@@ -507,10 +516,33 @@ FROM filter_requests r LEFT JOIN cands c ON c.request_id = r.request_id AND c.rn
 WHERE r.period IS NOT NULL AND r.entity IS NOT NULL AND r.entity <> ''
 """).replace("\n, cands", ",\ncands", 1)
 
+REQUEST_ANSWERS_SQL = ENTITY_RESOLUTION_SQL.replace("SELECT r.request_id, c.entity_id IS NOT NULL", f"""SELECT a.request_id, a.matched, a.entity_id, a.region, e.score_final, e.rank_region, e.group_size,
+  CASE a.dimension {' '.join(f"WHEN '{d}' THEN e.rank_{d}" for d in DIMENSIONS)} END AS dimension_rank,
+  d.score_indicator, d.rank_tiebroken, d.raw_value, m.median_score, m.median_raw
+FROM (SELECT r.request_id, r.period, r.dimension, r.indicator, c.entity_id IS NOT NULL""", 1) + """) a
+LEFT JOIN entity_summary e ON e.entity_id = a.entity_id AND e.period = a.period
+LEFT JOIN detail d ON d.entity_id = a.entity_id AND d.period = a.period AND d.indicator = a.indicator AND a.indicator <> ''
+  AND (coalesce(a.dimension, '') = '' OR d.dimension = a.dimension)
+LEFT JOIN medians m ON m.period = d.period AND m.region IS NOT DISTINCT FROM d.region AND m.dimension IS NOT DISTINCT FROM d.dimension AND m.indicator = d.indicator
+"""
+
+ENTITY_SUMMARY_SLICE_SQL = with_base("""
+, rows__ AS (
+  SELECT * REPLACE (coalesce(entity, '') AS entity, coalesce(region, '') AS region, coalesce(subregion, '') AS subregion, coalesce(size_class, '') AS size_class)
+  FROM entity_summary WHERE period = 2024)
+SELECT *, row_number() OVER (ORDER BY period DESC, region, rank_region ASC NULLS LAST, entity, entity_id) AS ordinal FROM rows__
+""").replace("\n, rows__", ",\nrows__", 1)
+
+REGIONAL_MEDIAN_SLICE_SQL = with_base("""
+SELECT period, coalesce(region, '') AS region, dimension, coalesce(indicator, '') AS indicator, median_score, median_raw, entity_count,
+  row_number() OVER (ORDER BY period, region NULLS FIRST, dimension, indicator NULLS FIRST) AS ordinal
+FROM medians WHERE dimension = 'health'
+""")
+
 SELECTION_VALIDATION_SQL = with_base("""
 , kept_region AS (
   SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM current_panel p WHERE p.period = r.period AND p.region = r.region) THEN r.region END AS k_region
-  FROM filter_requests r),
+  FROM (SELECT * REPLACE (nullif(region, '') AS region, nullif(subregion, '') AS subregion, nullif(entity, '') AS entity) FROM filter_requests) r),
 kept_sub AS (
   SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM current_panel p WHERE p.period = r.period AND p.subregion = r.subregion AND p.subregion <> ''
     AND (r.k_region IS NULL OR p.region = r.k_region)) THEN r.subregion END AS k_sub
@@ -576,6 +608,10 @@ QUERY_SQL: dict[str, str] = {
     "period_predecessor": PERIOD_PREDECESSOR_SQL,
     "entity_resolution": ENTITY_RESOLUTION_SQL,
     "selection_validation": SELECTION_VALIDATION_SQL,
+    "dimension_movement": DIMENSION_MOVEMENT_SQL,
+    "request_answers": REQUEST_ANSWERS_SQL,
+    "entity_summary_slice": ENTITY_SUMMARY_SLICE_SQL,
+    "regional_median_slice": REGIONAL_MEDIAN_SLICE_SQL,
     "stream_panel_deliveries": PANEL_INGEST_SQL,
     "stream_fact_deliveries": FACTS_INGEST_SQL,
     "stream_region_summary": REGION_SUMMARY_SQL,

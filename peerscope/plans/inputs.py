@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerscope.session import run_dir
 from peerscope.sources.ingest import FactsIngest, choose_fact_versions, current_panel, name_catalog, split_fact_versions
@@ -23,11 +24,14 @@ class Inputs:
     pushdown, and a lost executor re-reads files instead of recomputing from
     the raw deliveries. Tables read once stay lazy, so their computation is
     fused into the plan that reads them.
+
+    ``loaded_before`` (a UTC time) leaves out what was delivered from then on.
     """
 
     spark: SparkSession
     tables_dir: str
     keep: frozenset = frozenset()
+    loaded_before: str | None = None
     _cache: dict = field(default_factory=dict)
 
     def _keep(self, df: DataFrame, name: str, table: str) -> DataFrame:
@@ -42,7 +46,10 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         key = ("raw", name)
         if key not in self._cache:
-            self._cache[key] = read_table(self.spark, self.tables_dir, name)
+            table = read_table(self.spark, self.tables_dir, name)
+            if self.loaded_before and "loaded_at" in table.columns:
+                table = table.where(F.col("loaded_at") < F.lit(f"{self.loaded_before}+00:00").cast("timestamp"))
+            self._cache[key] = table
         return self._cache[key]
 
     @property

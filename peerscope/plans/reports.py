@@ -423,34 +423,32 @@ def dimension_rank_matrix(panel: DataFrame, summary: DataFrame, facts: DataFrame
     )
 
 
-def indicator_rank_matrix(detail: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
-    """Latest k periods of each entity by indicator, with banded tie-broken ranks.
-
-    For every entity, region and dimension the selected period is its latest
-    one; the matrix rows are that period's indicators, or all indicators the
-    entity ever had in the dimension when the latest period has none. Every
-    (indicator, period) cell of the latest k periods is filled from the
-    indicator detail when present.
+def indicator_rank_matrix(panel: DataFrame, detail: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
+    """For each period of an entity that may be selected, its latest k periods by indicator, with banded tie-broken ranks.
+
+    Every panel period of the entity and region may be selected. Its matrix
+    shows the dimension's indicators of that period, or all that the entity
+    ever had in the dimension if that period has none. The columns are the
+    latest k periods with facts, filled from the indicator detail.
     """
     series = ["entity_id", "region", "dimension"]
-    periods = detail.select(*series, "period").distinct()
     w = Window.partitionBy(*series).orderBy(F.col("period").desc())
+    periods = detail.select(*series, "period").distinct()
     periods = periods.select(*series, "period", F.row_number().over(w).cast("long").alias("recency")).where(F.col("recency") <= k)
     named = detail.where(F.col("indicator").isNotNull())
-    latest = periods.where(F.col("recency") == 1).select(*series, F.col("period").alias("__latest"))
-    tagged = join_keys(named.select(*series, "period", "indicator"), latest, series, "left", ["region"])
-    per_ind = tagged.groupBy(*series, "indicator").agg(F.max(F.col("period") == F.col("__latest")).alias("__current"))
-    has_current = Window.partitionBy(*series)
-    per_ind = per_ind.withColumn("__any_current", F.max("__current").over(has_current))
-    chosen = per_ind.where(F.col("__current") | ~F.col("__any_current")).select(*series, "indicator")
-    grid = join_keys(chosen, periods, series, "inner", ["region"])
+    own = named.groupBy(*series, "indicator").agg(F.collect_set("period").alias("__own"))
+    own = own.withColumn("__any", F.flatten(F.collect_set("__own").over(Window.partitionBy(*series))))
+    selected = panel.select("entity_id", "region", F.col("period").alias("selected_period"))
+    rows = join_keys(own, selected, ["entity_id", "region"], "inner", ["region"])
+    shown = F.array_contains("__own", F.col("selected_period")) | ~F.array_contains("__any", F.col("selected_period"))
+    grid = join_keys(rows.where(shown).select(*series, "selected_period", "indicator"), periods, series, "inner", ["region"])
     cells = detail.select(*series, "indicator", "period", "rank_tiebroken", "group_size")
     grid = join_keys(grid, cells, [*series, "indicator", "period"], "left", ["region"])
     keyed = labels.select("indicator", "label", sort_key(F.col("label")).alias("__sort"))
     grid = join_keys(grid, keyed, ["indicator"], "left")
-    row_order = F.dense_rank().over(Window.partitionBy(*series).orderBy(F.col("__sort").asc_nulls_last(), F.col("indicator")))
+    row_order = F.dense_rank().over(Window.partitionBy(*series, "selected_period").orderBy(F.col("__sort").asc_nulls_last(), F.col("indicator")))
     return grid.select(
-        *series, "indicator", "label", row_order.cast("long").alias("row_order"), "period", "recency",
+        *series, "selected_period", "indicator", "label", row_order.cast("long").alias("row_order"), "period", "recency",
         "rank_tiebroken", "group_size", rank_band(F.col("rank_tiebroken"), F.col("group_size")).alias("band"),
     )
 

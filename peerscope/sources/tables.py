@@ -21,12 +21,21 @@ class MissingColumnsError(ValueError):
     """A delivered table lacks required columns."""
 
 
+def as_whole_number(c: F.Column) -> F.Column:
+    """Text or decimals as a whole number: ``3.0`` is 3, text that is no number is null, a fraction is an error."""
+    exact = c.try_cast("decimal(38, 9)")
+    whole = exact.try_cast("long")
+    return F.when(exact == whole, whole).when(exact.isNotNull(), F.raise_error(F.concat(F.lit("not a whole number: "), c.cast("string"))).cast("long"))
+
+
 def conform(df: DataFrame, declared: T.StructType, table: str = "table", required: tuple[str, ...] | None = None) -> DataFrame:
     """Check required columns, add optional ones as null, cast and order.
 
     ``required`` defaults to every declared column. A column delivered with
     another type is converted leniently (``try_cast``): a cell that does not
-    parse becomes null instead of failing the job.
+    parse becomes null instead of failing the job. Only a fraction in a column
+    of whole numbers (an id or a rank) is an error, since any value put in its
+    place would be wrong.
     """
     present = set(df.columns)
     needed = [f.name for f in declared.fields] if required is None else list(required)
@@ -36,8 +45,11 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "table", require
     cols = []
     for f in declared.fields:
         if f.name in present:
-            actual = df.schema[f.name].dataType
-            c = F.col(f.name) if actual == f.dataType else F.col(f.name).try_cast(f.dataType)
+            actual, c = df.schema[f.name].dataType, F.col(f.name)
+            if f.dataType == T.LongType() and isinstance(actual, (T.StringType, T.FractionalType)):
+                c = as_whole_number(c)
+            elif actual != f.dataType:
+                c = c.try_cast(f.dataType)
         else:
             c = F.lit(None).cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -45,6 +57,7 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "table", require
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a table of this name lies in a folder, whether delivered or written by a refresh."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

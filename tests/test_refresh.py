@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerscope import jobs, schema
 from peerscope.plans.inputs import Inputs
 from peerscope.plans.refresh import MART_ORDER, full_refresh
-from peerscope.sources.tables import MissingColumnsError, conform
+from peerscope.sources.tables import MissingColumnsError, conform, scan, table_path
 
 
 def test_refresh_counts_and_repeatability(spark, small_dir, tmp_path):
@@ -20,11 +20,11 @@ def test_refresh_counts_and_repeatability(spark, small_dir, tmp_path):
         assert first[name] == getattr(jobs, name)(spark, small_dir).count(), name
     full_refresh(spark, Inputs(spark, small_dir), str(tmp_path / "b"))
     for name in ("entity_summary", "indicator_detail", "multi_cut_metric_ranking"):
-        a = spark.read.parquet(str(tmp_path / "a" / name))
-        b = spark.read.parquet(str(tmp_path / "b" / name))
+        a = spark.read.parquet(table_path(str(tmp_path / "a"), name))
+        b = spark.read.parquet(table_path(str(tmp_path / "b"), name))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     for name in ("entity_summary", "ranking_movement"):
-        written = spark.read.parquet(str(tmp_path / "a" / name))
+        written = spark.read.parquet(table_path(str(tmp_path / "a"), name))
         alone = getattr(jobs, name)(spark, small_dir).select(*written.columns)
         assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, name
     # Writing again into the same folder replaces every table.
@@ -44,7 +44,7 @@ def test_empty_inputs_keep_every_mart_schema(spark, tmp_path):
         spark.createDataFrame([], declared).write.parquet(str(folder / f"{name}.parquet"))
     out = {r.mart: r.rows for r in full_refresh(spark, Inputs(spark, str(folder)), str(tmp_path / "out")).collect()}
     assert out == {m: 0 for m in MART_ORDER}
-    detail = spark.read.parquet(str(tmp_path / "out" / "indicator_detail"))
+    detail = spark.read.parquet(table_path(str(tmp_path / "out"), "indicator_detail"))
     assert "rank_tiebroken" in detail.columns and "group_size" in detail.columns
 
 
@@ -77,3 +77,28 @@ def test_refresh_fails_on_missing_column_before_writing(spark, small_dir, tmp_pa
     with pytest.raises(MissingColumnsError, match="rank_dimension"):
         full_refresh(spark, Inputs(spark, str(folder)), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_second_refresh_leaves_no_stale_rows_and_marts_are_found_by_name(spark, small_dir, tmp_path):
+    folder, marts = tmp_path / "in", str(tmp_path / "marts")
+    full_refresh(spark, Inputs(spark, small_dir), marts)
+    for name in schema.TABLES:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if "period" in df.columns:
+            df = df.where("period >= 2021")
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    full_refresh(spark, Inputs(spark, str(folder)), marts)
+    for name in MART_ORDER:
+        assert scan(spark, marts, name).where("period < 2021").count() == 0
+    detail = jobs.mart_or_base_scan(spark, small_dir, marts)
+    assert detail.count() == jobs.indicator_detail(spark, str(folder)).count()
+    one = scan(spark, marts, "entity_summary", ["entity_id", "rank_region"], period=2023, region=None)
+    assert one.columns == ["entity_id", "rank_region"] and one.count() == scan(spark, marts, "entity_summary").where("period = 2023").count() > 0
+
+
+def test_whole_numbers_from_text(spark):
+    df = spark.createDataFrame([("3.0",), ("9007199254740993",), ("n/a",), (None,)], "row_no string")
+    found = conform(df, schema.struct(("row_no", schema.L))).collect()
+    assert [r.row_no for r in found] == [3, 9007199254740993, None, None]
+    with pytest.raises(Exception, match="not a whole number: 3.7"):
+        conform(spark.createDataFrame([(3.7,)], "row_no double"), schema.struct(("row_no", schema.L))).collect()

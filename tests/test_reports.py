@@ -74,7 +74,7 @@ def test_matrices_and_full_report_shapes(spark, data_root):
     assert dim.where("recency > 5").count() == 0
     ind = jobs.indicator_rank_matrix(spark, folder)
     assert ind.where("recency > 5").count() == 0
-    assert ind.groupBy("entity_id", "region", "dimension", "indicator", "period").count().where("count > 1").count() == 0
+    assert ind.groupBy("entity_id", "region", "dimension", "selected_period", "indicator", "period").count().where("count > 1").count() == 0
     full = jobs.entity_full_report(spark, folder)
     assert full.count() == inputs.panel.count()
     row = full.where(F.size("scorecard") == 7).first()
@@ -86,9 +86,9 @@ def test_matrices_and_full_report_shapes(spark, data_root):
 def test_mart_or_base_scan_prefers_the_written_mart(spark, small_dir, tmp_path):
     base = jobs.mart_or_base_scan(spark, small_dir, str(tmp_path / "missing"))
     assert base.count() == jobs.indicator_detail(spark, small_dir).count()
-    spark.createDataFrame([], base.schema).write.parquet(str(tmp_path / "empty"))
+    spark.createDataFrame([], base.schema).write.parquet(str(tmp_path / "empty" / "indicator_detail.parquet"))
     assert jobs.mart_or_base_scan(spark, small_dir, str(tmp_path / "empty")).count() == base.count()
-    base.limit(5).write.parquet(str(tmp_path / "mart"))
+    base.limit(5).write.parquet(str(tmp_path / "mart" / "indicator_detail.parquet"))
     assert jobs.mart_or_base_scan(spark, small_dir, str(tmp_path / "mart")).count() == 5
 
 
