@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import unicodedata
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import rows_df
@@ -79,7 +80,8 @@ def test_matrices_and_full_report_shapes(spark, data_root):
     assert full.count() == inputs.panel.count()
     row = full.where(F.size("scorecard") == 7).first()
     assert row is not None and len(row.dimension_profile) == 6
-    assert full.where((F.size("trend") < 1) | (F.size("trend") > 5)).count() == 0
+    so_far = F.row_number().over(Window.partitionBy("entity_id", "region").orderBy("period"))
+    assert full.withColumn("so_far", so_far).where(F.size("trend") != F.col("so_far")).count() == 0
     assert all(p.period <= row.period for p in row.trend) and row.trend[-1].period == row.period
 
 
