@@ -31,9 +31,16 @@ DEFAULT_AS_OF = "2020-12-31 23:59:59.999999"
 LATEST_YEARLY_LOAD = "2025-01-01 00:00:00"
 
 
-def _in(spark: SparkSession, tables_dir: str, *keep: str) -> Inputs:
+# Columns of the facts, besides their keys and ranks, that jobs use which read the current facts more than once.
+BLOCK_FACTS = ("entity", "region", "subregion", "dimension", "score_dimension")
+PEER_FACTS = ("region", "dimension", "score_indicator", "raw_value")
+RANKED_FACTS = ("entity", *PEER_FACTS)
+DETAIL_FACTS = (*BLOCK_FACTS, *PEER_FACTS, "scored_value", "imputed")
+
+
+def _in(spark: SparkSession, tables_dir: str, *keep: str, fact_columns: tuple[str, ...] = ()) -> Inputs:
     """The inputs of one job; ``keep`` names the current tables its plan reads more than once."""
-    return Inputs(spark, tables_dir, frozenset(keep))
+    return Inputs(spark, tables_dir, frozenset(keep), fact_columns=fact_columns)
 
 
 # ---------------------------------------------------------------- ingest and sources
@@ -99,7 +106,7 @@ def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current fact with its name, peer means, tie-broken rank and group size."""
-    i = _in(spark, tables_dir, "facts")
+    i = _in(spark, tables_dir, "facts", fact_columns=DETAIL_FACTS)
     return marts.indicator_detail(i.facts, i.names, i.panel)
 
 
@@ -126,7 +133,7 @@ def multi_cut_metric_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_peer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional medians of indicator score and raw value for groups of two or more entities."""
-    return marts.indicator_peer_medians(_in(spark, tables_dir, "facts").facts, collapse_repeats=False)
+    return marts.indicator_peer_medians(_in(spark, tables_dir, "facts", fact_columns=PEER_FACTS).facts, collapse_repeats=False)
 
 
 def size_class_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,14 +233,14 @@ def indicator_direction_resolution(spark: SparkSession, tables_dir: str) -> Data
 
 def unit_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display value and unit flags of every current fact."""
-    i = _in(spark, tables_dir, "facts")
-    return catalog.unit_scaling(i.facts, i.catalog)
+    i = _in(spark, tables_dir)
+    return catalog.unit_scaling(i.facts, i.catalog, i.raw("indicator_facts"))
 
 
 def report_formatting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score, rank and value of every current fact as local-style report text."""
-    i = _in(spark, tables_dir, "facts")
-    return catalog.report_formatting(i.facts, i.catalog)
+    i = _in(spark, tables_dir)
+    return catalog.report_formatting(i.facts, i.catalog, i.raw("indicator_facts"))
 
 
 def catalog_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +264,7 @@ def peer_group_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plain_peer_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain regional medians: dimension scores per dimension, indicator scores and raw values per indicator."""
-    return reports.plain_peer_median(_in(spark, tables_dir, "facts").facts)
+    return reports.plain_peer_median(_in(spark, tables_dir, "facts", fact_columns=BLOCK_FACTS + PEER_FACTS).facts)
 
 
 def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +275,7 @@ def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per period, region, dimension and entity name: its position in the dimension's list."""
-    i = _in(spark, tables_dir, "facts")
+    i = _in(spark, tables_dir, "facts", fact_columns=BLOCK_FACTS)
     return reports.dimension_positions(i.facts, i.panel)
 
 
@@ -317,7 +324,7 @@ def dimension_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest k periods of each entity by overall and six dimension ranks, banded."""
-    i = _in(spark, tables_dir, "panel", "facts")
+    i = _in(spark, tables_dir, "panel", "facts", fact_columns=BLOCK_FACTS)
     return reports.dimension_rank_matrix(i.panel, marts.entity_summary(i.panel, i.facts, i.predictions), i.facts)
 
 
@@ -329,12 +336,12 @@ def dimension_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indicator score beside the stored median, else the plain median, else zero."""
-    return reports.indicator_profile(_in(spark, tables_dir, "facts").facts)
+    return reports.indicator_profile(_in(spark, tables_dir, "facts", fact_columns=PEER_FACTS).facts)
 
 
 def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each selected period of an entity, its latest k periods by indicator, with banded tie-broken ranks."""
-    i = _in(spark, tables_dir, "panel", "facts")
+    i = _in(spark, tables_dir, "panel", "facts", fact_columns=RANKED_FACTS)
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     labels = catalog.indicator_label_resolution(i.facts, i.catalog, i.names)
     return reports.indicator_rank_matrix(i.panel, detail, labels)
@@ -342,19 +349,19 @@ def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator rank, score and raw value per period, with the series' largest group size."""
-    i = _in(spark, tables_dir, "facts")
+    i = _in(spark, tables_dir, "facts", fact_columns=RANKED_FACTS)
     return reports.indicator_rank_trend(marts.indicator_detail(i.facts, i.names, i.panel))
 
 
 def indicator_value_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator values over time against the regional median, both scaled for display."""
-    i = _in(spark, tables_dir, "facts")
+    i = _in(spark, tables_dir, "facts", fact_columns=PEER_FACTS)
     return reports.indicator_value_vs_median(i.facts, i.catalog)
 
 
 def current_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entity-period's indicators per dimension, numbered by rank and by label."""
-    i = _in(spark, tables_dir, "facts")
+    i = _in(spark, tables_dir, "facts", fact_columns=RANKED_FACTS)
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     return reports.current_indicators(detail, catalog.indicator_label_resolution(i.facts, i.catalog, i.names))
 
@@ -407,7 +414,7 @@ def latest_five_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One drill-down report row per entity-period with every section nested."""
-    i = _in(spark, tables_dir, "panel", "facts")
+    i = _in(spark, tables_dir, "panel", "facts", fact_columns=BLOCK_FACTS + PEER_FACTS)
     summary = marts.entity_summary(i.panel, i.facts, i.predictions)
     detail = marts.indicator_detail(i.facts, i.names, i.panel)
     labels = catalog.indicator_label_resolution(i.facts, i.catalog, i.names)
@@ -453,7 +460,7 @@ def dimension_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movement_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each indicator's score changed since the previous observation, the largest change first."""
-    return changes.movement_drivers(_in(spark, tables_dir, "facts").facts)
+    return changes.movement_drivers(_in(spark, tables_dir, "facts", fact_columns=PEER_FACTS).facts)
 
 
 def reweighted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

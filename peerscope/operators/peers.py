@@ -60,17 +60,25 @@ def competition_rank(
 BUCKET_WIDTH = 1024
 
 
-def rank_buckets(first: str, second: str | None = None, width: int = BUCKET_WIDTH) -> dict[str, Column]:
-    """Range buckets that follow an order starting with integer ranks ``first`` (then ``second``).
+def name_prefix(name: str, length: int = 4) -> Column:
+    """The start of a name: buckets that follow the order of the names."""
+    return F.substring(name, 1, length)
+
+
+def rank_buckets(first: str, second: str | None = None, width: int = BUCKET_WIDTH, name: str | None = None) -> dict[str, Column]:
+    """Range buckets that follow an order starting with integer ranks ``first`` (then ``second``, then ``name``).
 
     Bucket one is ``first div width`` (null when ``first`` is null); rows
     with a null ``first`` are split again by ``second div width``. Sorted
     ascending with nulls last, the buckets follow the row order, and each
-    holds at most ``width`` distinct leading ranks.
+    holds at most ``width`` distinct leading ranks. Rows without any rank are
+    split by the start of their ``name``.
     """
     out = {"__b1": F.floor(F.col(first) / width)}
     if second is not None:
         out["__b2"] = F.when(F.col(first).isNull(), F.floor(F.col(second) / width))
+    if name is not None:
+        out["__b3"] = F.when(F.coalesce(*[F.col(c) for c in (first, second) if c]).isNull(), name_prefix(name))
     return out
 
 

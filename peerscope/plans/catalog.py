@@ -119,13 +119,15 @@ def indicator_direction_resolution(facts: DataFrame, catalog: DataFrame) -> Data
     return rows.select("indicator", direction_column(F.col("direction")).alias("direction"))
 
 
-def scaled_facts(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def scaled_facts(facts: DataFrame, catalog: DataFrame, indicators: DataFrame | None = None) -> DataFrame:
     """Current facts with display scaling: multiplier and percent or money flags.
 
     The catalog rows are resolved per distinct indicator and joined back on
-    the indicator text, so the slug UDF never runs per fact.
+    the indicator text, so the slug UDF never runs per fact. ``indicators``
+    may pass a table with every indicator of the facts that is cheaper to
+    read, such as the facts as delivered.
     """
-    units = indicator_catalog_rows(facts, catalog).select(
+    units = indicator_catalog_rows(facts if indicators is None else indicators, catalog).select(
         "indicator",
         F.col("multiplier").alias("__mult"),
         F.coalesce(trim_ws(F.col("unit")) == "%", F.lit(False)).alias("is_percent"),
@@ -138,14 +140,14 @@ def scaled_facts(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     ).withColumn("is_percent", F.coalesce("is_percent", F.lit(False))).withColumn("is_money", F.coalesce("is_money", F.lit(False)))
 
 
-def unit_scaling(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def unit_scaling(facts: DataFrame, catalog: DataFrame, indicators: DataFrame | None = None) -> DataFrame:
     """Display value and unit flags of every current fact."""
-    return scaled_facts(facts, catalog).select("entity_id", "period", "indicator", "raw_value", "display_value", "is_percent", "is_money")
+    return scaled_facts(facts, catalog, indicators).select("entity_id", "period", "indicator", "raw_value", "display_value", "is_percent", "is_money")
 
 
-def report_formatting(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def report_formatting(facts: DataFrame, catalog: DataFrame, indicators: DataFrame | None = None) -> DataFrame:
     """Score, rank and value of every current fact as local-style report text."""
-    s = scaled_facts(facts, catalog)
+    s = scaled_facts(facts, catalog, indicators)
     return s.select(
         "entity_id", "period", "indicator",
         num_text(F.col("score_indicator"), 2).alias("score_text"),

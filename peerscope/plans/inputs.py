@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerscope import schema
 from peerscope.session import run_dir
 from peerscope.sources.ingest import FactsIngest, choose_fact_versions, current_panel, name_catalog, split_fact_versions
 from peerscope.sources.tables import read_table
@@ -25,6 +26,9 @@ class Inputs:
     the raw deliveries. Tables read once stay lazy, so their computation is
     fused into the plan that reads them.
 
+    ``fact_columns`` names the columns of the facts that the plan uses; keys,
+    versions and ranks come with them, and the rest is never read or written.
+
     ``loaded_before`` (a UTC time) leaves out what was delivered from then on.
     """
 
@@ -32,6 +36,7 @@ class Inputs:
     tables_dir: str
     keep: frozenset = frozenset()
     loaded_before: str | None = None
+    fact_columns: tuple[str, ...] = ()
     _cache: dict = field(default_factory=dict)
 
     def _keep(self, df: DataFrame, name: str, table: str) -> DataFrame:
@@ -64,7 +69,11 @@ class Inputs:
     def facts_ingest(self) -> FactsIngest:
         if "facts" not in self._cache:
             whole = "facts" in self.keep
-            chosen = self._keep(choose_fact_versions(self.raw("indicator_facts"), whole), "fact_versions", "facts")
+            delivered = self.raw("indicator_facts")
+            if self.fact_columns:
+                used = {*schema.FACTS_KEY, *schema.VERSION, "rank_indicator", "rank_dimension", *self.fact_columns}
+                delivered = delivered.select(*[c for c in delivered.columns if c in used])
+            chosen = self._keep(choose_fact_versions(delivered, whole), "fact_versions", "facts")
             self._cache["facts"] = split_fact_versions(chosen)
         return self._cache["facts"]
 

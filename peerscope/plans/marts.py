@@ -101,7 +101,8 @@ def indicator_detail(facts: DataFrame, names: DataFrame, panel: DataFrame) -> Da
 
     The tie-broken rank orders a peer group by indicator rank, dimension
     rank, name and id (ascending, nulls last); it is numbered per range
-    bucket of the ranks, so no task sorts a whole peer group.
+    bucket of the ranks, so no task sorts a whole peer group. Columns that
+    are only passed through may be missing from ``facts``.
     """
     peer = ["period", "region", "dimension", "indicator"]
     named = join_keys(facts, names, ["indicator"], "left")
@@ -117,15 +118,17 @@ def indicator_detail(facts: DataFrame, names: DataFrame, panel: DataFrame) -> Da
             F.col("entity").asc_nulls_last(),
             F.col("entity_id").asc_nulls_last(),
         ],
-        rank_buckets("rank_indicator", "rank_dimension"),
+        rank_buckets("rank_indicator", "rank_dimension", name="entity"),
         "rank_tiebroken",
     )
     out = attach(out, group_sizes(panel), ["period", "region"])
-    return out.select(
+    columns = [
         "entity_id", "entity", "period", "region", "subregion", "dimension", "indicator", "indicator_name",
         "score_indicator", "rank_indicator", "rank_tiebroken", "score_dimension", "rank_dimension",
         "raw_value", "scored_value", "imputed", "peer_mean_score", "peer_mean_raw", "group_size",
-    )
+    ]
+    passed_through = {"subregion", "score_dimension", "scored_value", "imputed"}
+    return out.select(*[c for c in columns if c in out.columns or c not in passed_through])
 
 
 def subregion_set(c: str = "subregion"):

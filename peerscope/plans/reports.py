@@ -17,10 +17,10 @@ from peerscope.functions.classes import class_label, movement, rank_band
 from peerscope.functions.formatting import num_text, rank_text, value_text
 from peerscope.functions.text import has_text, natural_key, region_code, sort_key, trim_ws
 from peerscope.operators.keys import join_keys, per_distinct
-from peerscope.operators.peers import attach, attach_medians, group_sizes, ordinal, ordinal_global, rank_buckets
+from peerscope.operators.peers import attach, attach_medians, exact_median, group_sizes, name_prefix, ordinal, ordinal_global, rank_buckets
 from peerscope.operators.periods import calendar, with_prev_period
 from peerscope.plans.catalog import scaled_facts
-from peerscope.plans.marts import dimension_blocks, dimension_history, indicator_peer_medians
+from peerscope.plans.marts import dimension_blocks, dimension_history
 
 DIMENSIONS = schema.DIMENSIONS
 PANEL_OUT = [f.name for f in schema.PANEL.fields]
@@ -40,7 +40,7 @@ def ranking_scan(panel: DataFrame) -> DataFrame:
         F.col("period").desc_nulls_last(), F.col("region").asc_nulls_last(), F.col("rank_region").asc_nulls_last(),
         F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last(),
     ]
-    out = ordinal_global(named, order, ["period", "region"], rank_buckets("rank_region"))
+    out = ordinal_global(named, order, ["period", "region"], rank_buckets("rank_region", name="entity"))
     return out.select(*PANEL_OUT[:13], "ordinal")
 
 
@@ -109,7 +109,7 @@ def filter_domains(panel: DataFrame) -> DataFrame:
         F.row_number().over(Window.partitionBy("period", "region").orderBy("subregion")).cast("long").alias("ordinal"),
     )
     names = panel.select("period", "region", F.col("entity").alias("value")).where(F.col("value").isNotNull()).distinct()
-    name_dom = ordinal(names, ["period", "region"], [F.col("value").asc()], {"__prefix": F.substring("value", 1, 2)}, "ordinal")
+    name_dom = ordinal(names, ["period", "region"], [F.col("value").asc()], {"__prefix": name_prefix("value")}, "ordinal")
     name_dom = name_dom.select(F.lit("entity").alias("domain"), "period", "region", "value", "ordinal")
     return period_dom.unionByName(region_dom).unionByName(sub_dom).unionByName(name_dom)
 
@@ -137,7 +137,7 @@ def overview_totals(panel: DataFrame) -> DataFrame:
 def region_leaderboard(summary: DataFrame) -> DataFrame:
     """Entity summary rows in official order per region, with class label and six rank bands."""
     order = [F.col("rank_region").asc_nulls_last(), F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last()]
-    ranked = ordinal(summary, ["period", "region"], order, rank_buckets("rank_region"), "ordinal")
+    ranked = ordinal(summary, ["period", "region"], order, rank_buckets("rank_region", name="entity"), "ordinal")
     ranked = per_distinct(ranked, "size_class", class_label, "class_label")
     return ranked.select(
         "entity_id", "entity", "period", "region", "subregion", "ordinal", "rank_region", "class_label",
@@ -261,17 +261,24 @@ def plain_peer_median(facts: DataFrame) -> DataFrame:
         F.lit("dimension").alias("level"), "period", "region", "dimension", F.lit(None).cast("string").alias("indicator"),
         "median_score", F.lit(None).cast("double").alias("median_raw"),
     )
-    ind = plain_indicator_medians(facts).select(
+    peer = [*dim_keys, "indicator"]
+    medians = attach_medians(facts.select(*peer).distinct(), facts, peer, {"median_score": "score_indicator", "median_raw": "raw_value"})
+    ind = medians.select(
         F.lit("indicator").alias("level"), "period", "region", "dimension", "indicator", "median_score", "median_raw"
     )
     return dim.unionByName(ind)
 
 
-def plain_indicator_medians(facts: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """Per (period, region, dimension, indicator) of the facts: plain medians (of score and raw value by default)."""
+def with_benchmark(facts: DataFrame, column: str) -> DataFrame:
+    """Current facts with the regional median of ``column`` and how it counts: ``stored``, ``plain`` or null.
+
+    A median over two values or more is the one that the medians' table
+    stores; the plain median differs only in allowing a single value. So one
+    aggregation gives both.
+    """
     peer = ["period", "region", "dimension", "indicator"]
-    columns = columns or {"median_score": "score_indicator", "median_raw": "raw_value"}
-    return attach_medians(facts.select(*peer).distinct(), facts, peer, columns)
+    out = attach(facts, exact_median(facts, peer, column, "__median"), peer)
+    return out.withColumn("__kind", F.when(F.col("__median_count") >= 2, "stored").when(F.col("__median_count") == 1, "plain"))
 
 
 def indicator_coverage(facts: DataFrame, panel: DataFrame) -> DataFrame:
@@ -281,13 +288,14 @@ def indicator_coverage(facts: DataFrame, panel: DataFrame) -> DataFrame:
     region's group size in the panel, the entities with a fact, with a score
     and with a raw value, the share of the group that has a score, and
     whether a stored median exists (at least two entities with a score).
-    One aggregation over the facts, with the group sizes joined back.
+    An entity has one current fact per period and indicator, so counting rows
+    counts entities. The group sizes are joined back.
     """
     peer = ["period", "region", "dimension", "indicator"]
     counts = facts.groupBy(*peer).agg(
-        F.count_distinct("entity_id").alias("fact_entities"),
-        F.count_distinct(F.when(F.col("score_indicator").isNotNull(), F.col("entity_id"))).alias("scored_entities"),
-        F.count_distinct(F.when(F.col("raw_value").isNotNull(), F.col("entity_id"))).alias("raw_entities"),
+        F.count("entity_id").alias("fact_entities"),
+        F.count(F.when(F.col("score_indicator").isNotNull(), F.col("entity_id"))).alias("scored_entities"),
+        F.count(F.when(F.col("raw_value").isNotNull(), F.col("entity_id"))).alias("raw_entities"),
     )
     out = attach(counts, group_sizes(panel), ["period", "region"])
     share = F.when(F.col("group_size") > 0, F.col("scored_entities") / F.col("group_size"))
@@ -321,14 +329,9 @@ def dimension_positions(facts: DataFrame, panel: DataFrame) -> DataFrame:
 
 def indicator_profile(facts: DataFrame) -> DataFrame:
     """Each indicator score beside the stored median, else the plain median, else zero."""
-    peer = ["period", "region", "dimension", "indicator"]
-    stored = indicator_peer_medians(facts, collapse_repeats=False).select(*peer, F.col("median_score").alias("__stored"))
-    plain = plain_indicator_medians(facts, {"__plain": "score_indicator"})
-    out = attach(attach(facts, stored, peer), plain, peer)
-    source = F.when(F.col("__stored").isNotNull(), F.lit("stored")).when(F.col("__plain").isNotNull(), F.lit("plain")).otherwise(F.lit("none"))
-    return out.select(
+    return with_benchmark(facts, "score_indicator").select(
         "entity_id", "period", "region", "dimension", "indicator", F.coalesce("score_indicator", F.lit(0.0)).alias("score"),
-        F.coalesce("__stored", "__plain", F.lit(0.0)).alias("benchmark"), source.alias("source"),
+        F.coalesce("__median", F.lit(0.0)).alias("benchmark"), F.coalesce("__kind", F.lit("none")).alias("source"),
     )
 
 
@@ -338,21 +341,15 @@ def indicator_value_vs_median(facts: DataFrame, catalog: DataFrame) -> DataFrame
     The stored median is used for a whole series if any of its periods has
     one (gaps stay gaps); otherwise the plain median is used.
     """
-    peer = ["period", "region", "dimension", "indicator"]
-    scaled = scaled_facts(facts, catalog)
-    stored = indicator_peer_medians(facts, collapse_repeats=False).select(*peer, F.col("median_raw").alias("__stored"))
-    plain = plain_indicator_medians(facts, {"__plain": "raw_value"})
-    out = attach(attach(scaled, stored, peer), plain, peer)
+    out = with_benchmark(scaled_facts(facts, catalog), "raw_value")
     series = Window.partitionBy("entity_id", "region", "dimension", "indicator")
-    any_stored = F.max(F.col("__stored").isNotNull()).over(series)
-    base = F.when(any_stored, F.col("__stored")).otherwise(F.col("__plain"))
-    source = F.when(any_stored, F.when(F.col("__stored").isNotNull(), F.lit("stored"))).otherwise(
-        F.when(F.col("__plain").isNotNull(), F.lit("plain"))
-    )
+    any_stored = F.coalesce(F.max(F.col("__kind") == "stored").over(series), F.lit(False))
+    shown = ~any_stored | (F.col("__kind") == "stored")
+    base, source = F.when(shown, F.col("__median")), F.when(shown, F.col("__kind"))
     scale = F.coalesce(F.col("__mult"), F.lit(1.0))
     return out.select(
         "entity_id", "period", "region", "dimension", "indicator", F.col("display_value").alias("value"),
-        F.when(F.col("__mult").isNotNull(), base * scale).otherwise(base).alias("benchmark"), source.alias("source"),
+        (base * scale).alias("benchmark"), source.alias("source"),
     )
 
 

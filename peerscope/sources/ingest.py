@@ -8,7 +8,6 @@ arrival order, which is what lets the streaming jobs reach the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,14 +65,14 @@ def choose_fact_versions(facts_raw: DataFrame, whole_rows: bool = False) -> Data
     return latest_per_key(clean_doubles(facts_raw), schema.FACTS_KEY, schema.VERSION, whole_rows)
 
 
-def split_fact_versions(chosen: DataFrame, raw_columns: Sequence[str] | None = None) -> FactsIngest:
-    """Split chosen rows into typed current facts and the quarantine."""
+def split_fact_versions(chosen: DataFrame) -> FactsIngest:
+    """Split chosen rows, whole or with some columns only, into typed current facts and the quarantine."""
     bad = is_fractional(F.col("rank_indicator")) | is_fractional(F.col("rank_dimension"))
     flagged = chosen.withColumn("__bad", bad)
     facts = flagged.where(~F.col("__bad")).select(
-        *[F.col(f.name).cast("long").alias(f.name) if f.name in ("rank_indicator", "rank_dimension") else F.col(f.name) for f in schema.FACTS.fields]
+        *[F.col(f.name).cast("long").alias(f.name) if f.name in ("rank_indicator", "rank_dimension") else F.col(f.name) for f in schema.FACTS.fields if f.name in chosen.columns]
     )
-    quarantine = flagged.where(F.col("__bad")).select(*[f.name for f in schema.FACTS_RAW.fields])
+    quarantine = flagged.where(F.col("__bad")).select(*chosen.columns)
     return FactsIngest(facts, quarantine)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from peerscope import jobs
+from peerscope import jobs, schema
+from peerscope.plans.inputs import Inputs
 
 
 def plan_text(df) -> str:
@@ -58,3 +59,13 @@ def test_scan_skips_unset_filters_and_pushes_the_rest(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().treeString()
     assert "EqualTo(period,2019)" in text and "region" not in text.split("PushedFilters")[1].split("]")[0]
     assert {r.period for r in df.collect()} <= {2019}
+
+
+def test_reports_copy_only_the_fact_columns_they_use(spark, small_dir):
+    kept = Inputs(spark, small_dir, frozenset({"facts"}), fact_columns=("raw_value",)).facts
+    assert set(kept.columns) == {*schema.FACTS_KEY, *schema.VERSION, "rank_indicator", "rank_dimension", "raw_value"}
+    whole = Inputs(spark, small_dir).facts
+    assert whole.select(kept.columns).exceptAll(kept).count() == 0 == kept.exceptAll(whole.select(kept.columns)).count()
+    for name in ("unit_scaling", "report_formatting"):
+        read = scans(getattr(jobs, name)(spark, small_dir))
+        assert read and all("score_dimension" not in s and "current-" not in s for s in read), name

@@ -84,3 +84,13 @@ def test_exact_median_matches_spark_median(spark, rows):
     assert got.keys() == want.keys()
     for g, (m, n) in want.items():
         assert got[g][1] == n and abs(got[g][0] - m) <= 1e-9 * max(1.0, abs(m)), (g, got[g], m)
+
+
+def test_rows_without_a_rank_are_numbered_by_start_of_name(spark):
+    names = [None, "Água Boa", "São João", "São José", "São José", "Sa", "zeta", "Alto"]
+    df = spark.createDataFrame([("g", None if i % 4 else 5, n, i) for i, n in enumerate(names * 3)], "g string, a long, name string, id long")
+    order = [F.col("a").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc()]
+    buckets = rank_buckets("a", name="name")
+    assert df.select(*buckets.values()).distinct().count() > 5
+    got = {r.id: r.ordinal for r in ordinal(df, ["g"], order, buckets).collect()}
+    assert got == {r.id: r.n for r in df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("n")).collect()}
