@@ -65,4 +65,5 @@ def identify_languages(docs: DataFrame, learns: F.Column, accepted: float = 0.99
     limits = found.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("cross_entropy", F.lit(accepted), F.lit(10_000)).alias("limit"))
     limits = limits.withColumnRenamed("lang", "lang_pred")
     rejected = F.coalesce(F.col("cross_entropy") > F.col("limit"), F.lit(True))
-    return found.join(limits, "lang_pred", "left").select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", rejected.alias("rejected"))
+    # One row for each learned language, of which the far larger models were broadcast before: no text moves for its limit.
+    return found.join(F.broadcast(limits), "lang_pred", "left").select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", rejected.alias("rejected"))
