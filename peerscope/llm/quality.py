@@ -1,9 +1,9 @@
 """Quality rules: plain text statistics, and perplexity under a model of the whole corpus.
 
 A modified Kneser-Ney character model is counted with Spark over every
-document, one for each language. A document's perplexity is compared with
+distinct text, one for each language. A document's perplexity is compared with
 those of its language: the band runs from the median a number of spreads down
-and up, where the spread is that of the middle half. So the band follows each
+and up, where the spread is that of the middle half of its distinct texts. So the band follows each
 language's own texts and rejects what stands apart, not a fixed share: below
 it texts that repeat a few words, above it noise and texts of another kind.
 """
@@ -42,12 +42,14 @@ def duplicate_lines(text: str) -> int:
 
 
 def with_statistics(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
-    """``docs`` with a struct column ``quality``: the text's statistics, perplexity under models of all of ``docs`` included.
+    """``docs`` with a struct column ``quality``: the text's statistics, perplexity under models of all distinct texts of ``docs`` included.
 
     A null language has a model of its own. A text without words has zeros and
     no perplexity; so has a null one.
     """
-    models = fit_models(count_keys(docs, text, language), modified=True)
+    # Copies would make their own text look ordinary and all others strange.
+    texts = docs.select(docs[text].alias("text"), docs[language].cast("string").alias("lang")).distinct()
+    models = fit_models(count_keys(texts), modified=True)
     number = {lang: k for k, lang in enumerate(models)}
     sent = docs.sparkSession.sparkContext.broadcast(list(models.values()))
     scorers: dict[int, WordScorer] = {}
@@ -74,18 +76,24 @@ BASE_FAILED = "quality.n_words < 50 or 100 * quality.n_repeat_words > 50 * quali
 
 
 def perplexity_bands(measured: DataFrame, spreads: float = 5.0) -> DataFrame:
-    """Per language of ``measured`` (language, quality): the lowest and highest log perplexity that is kept."""
-    quarters = F.percentile_approx("quality.log_perplexity", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)]), F.lit(10_000))
-    bands = measured.groupBy("language").agg(quarters.alias("q"))
-    spread = (F.col("q")[2] - F.col("q")[0]) * float(spreads)
-    return bands.select(F.col("language").alias("__language"), (F.col("q")[1] - spread).alias("__lowest"), (F.col("q")[1] + spread).alias("__highest"))
+    """Per language of ``measured`` (language, text_hash, quality): the lowest and highest log perplexity that is kept.
+
+    Copies count once, however many there are. Where the middle half of the
+    texts has a single value, there is no scale to judge by and no limit.
+    """
+    texts = measured.groupBy("language", "text_hash").agg(F.min("quality.log_perplexity").alias("log_perplexity"))
+    quarters = F.percentile_approx("log_perplexity", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)]), F.lit(10_000))
+    bands = texts.groupBy("language").agg(quarters.alias("q"))
+    spread = F.col("q")[2] - F.col("q")[0]
+    reach = F.when(spread > 0, spread * float(spreads)).otherwise(float("inf"))
+    return bands.select(F.col("language").alias("__language"), (F.col("q")[1] - reach).alias("__lowest"), (F.col("q")[1] + reach).alias("__highest"))
 
 
-def _judged(scored: DataFrame, language: str, spreads: float, doc_id: str | None) -> tuple[DataFrame, F.Column]:
+def _judged(scored: DataFrame, text: str, language: str, spreads: float, doc_id: str | None) -> tuple[DataFrame, F.Column]:
     """``scored`` beside its language's band, and the verdict. With ``doc_id``, the statistics are written once and replace the texts."""
     path = f"{run_dir(scored.sparkSession, 'quality')}/statistics"
     ids = [scored[doc_id].alias("doc_id")] if doc_id else []
-    scored.select(*ids, scored[language].cast("string").alias("language"), "quality").write.parquet(path)
+    scored.select(*ids, scored[language].cast("string").alias("language"), F.xxhash64(scored[text]).alias("text_hash"), "quality").write.parquet(path)
     measured = scored.sparkSession.read.parquet(path)
     rows, own = (measured, measured["language"]) if doc_id else (scored, scored[language].cast("string"))
     bands = perplexity_bands(measured, spreads)
@@ -95,11 +103,11 @@ def _judged(scored: DataFrame, language: str, spreads: float, doc_id: str | None
 
 def quality_report(docs: DataFrame, spreads: float = 5.0) -> DataFrame:
     """Statistics and verdict of every document (doc_id, text, lang); ``kept`` is false if the base rules or the band reject it."""
-    rows, kept = _judged(with_statistics(docs), "lang", spreads, "doc_id")
+    rows, kept = _judged(with_statistics(docs), "text", "lang", spreads, "doc_id")
     return rows.select("doc_id", "quality.*", F.expr(BASE_FAILED).alias("base_failed"), kept.alias("kept"))
 
 
 def keep_good(docs: DataFrame, spreads: float = 5.0) -> DataFrame:
     """The rows of ``docs`` that ``quality_report`` keeps, with their columns as they are."""
-    rows, kept = _judged(with_statistics(docs), "lang", spreads, None)
+    rows, kept = _judged(with_statistics(docs), "text", "lang", spreads, None)
     return rows.where(kept).select(*[rows[c] for c in docs.columns])

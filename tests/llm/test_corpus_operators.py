@@ -149,6 +149,16 @@ def test_quality_and_masking_on_odd_rows(spark):
     assert pii.mask_personal_data(docs).columns == docs.columns
 
 
+def test_copies_do_not_narrow_the_perplexity_band(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(60, 200))) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 90)), "doc_id long, text string").withColumn("lang", F.lit("xx"))
+    assert quality.keep_good(docs).count() == 120
+    same = docs.where("doc_id >= 30").withColumn("text", F.concat("text", F.repeat(F.lit(" "), F.col("doc_id").cast("int"))))
+    assert quality.keep_good(same.unionByName(docs.limit(20))).count() == 110
+
+
 def passages(rows: list[tuple], length: int) -> dict[int, tuple[int, str]]:
     seen, out = set(), {}
     for i, text in sorted(rows):
