@@ -40,11 +40,15 @@ DIGIT_WORDS = {
 }
 DOT_WORD = r"(?:dot|punkt|point|punto)"
 DIGIT_WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-SPELLED_NUMBER = re.compile(rf"(?i)\b(?:plus[ -]+)?{DIGIT_WORD}(?:[ -]+(?:{DOT_WORD}[ -]+)?{DIGIT_WORD}\b){{3,}}")
-SPELLED_SIGN = re.compile(r"[^\W_]+|[ -]+")
-BRACKETED = re.compile(rf"(?i)[ ]?[\[({{<][ ]?(?:(at)|{DOT_WORD})[ ]?[\])}}>][ ]?")
-SPOKEN_ADDRESS = re.compile(rf"(?i)(?<= )at [a-z0-9-]+(?: {DOT_WORD} [a-z0-9-]+)+")
-SPOKEN_SIGN = re.compile(rf"(?i) ?\b(?:(at)|{DOT_WORD})\b ")
+DIGITS = rf"(?:{DIGIT_WORD}|[0-9]++)\b"
+SPELLED_NUMBER = re.compile(rf"(?i)(?:\bplus[ -]+|\+)?\b{DIGITS}(?:(?:[ ()-]++|\.)(?:{DOT_WORD}[ -]+)?{DIGITS})+")
+NUMBER_PART = re.compile(r"[^\W_]+|[\W_]+")
+BRACKETED = re.compile(rf"(?i)[ ]?[\[({{<][ ]?(?:(at|@)|{DOT_WORD}|\.)[ ]?[\])}}>][ ]?")
+DOT = rf"(?:\.| {DOT_WORD} )"
+ADDRESS_END = re.compile(rf"(?i)(?<=[a-z0-9_%+-])( ?@ ?| at )[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*{DOT}[a-z][a-z0-9-]+(?![a-z0-9-])")
+SPOKEN_BEFORE_AT = re.compile(rf"(?i)(?<=[a-z0-9_%+-])(?: {DOT_WORD} [a-z0-9._%+-]+)+$")
+SPOKEN_DOT = re.compile(rf"(?i) {DOT_WORD} ")
+LONGEST_LOCAL_PART = 400  # 64 characters, every other one a dot that is spelled out
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -105,11 +109,37 @@ class Rewritten:
 
 
 def _number_edits(m: re.Match) -> Iterator[tuple[int, int, str]]:
-    """A spelled number digit by digit, without the spaces between."""
-    for part in SPELLED_SIGN.finditer(m.group()):
-        word = part.group().lower()
-        new = "" if word[0] in " -" else DIGIT_WORDS.get(word, "+" if word == "plus" else ".")
-        yield m.start() + part.start(), m.start() + part.end(), new
+    """Spelled digits of a number as digits, without the spaces between; those beside plain digits keep one space.
+
+    A lone digit word at the end of plain digits is taken for a word of the sentence.
+    """
+    parts = [(m.start() + p.start(), m.start() + p.end(), p.group().lower()) for p in NUMBER_PART.finditer(m.group())]
+    spelled = [word in DIGIT_WORDS for _, _, word in parts]
+    plain = ["0" <= word[0] <= "9" for _, _, word in parts]
+    n_digits = sum(spelled) + sum(len(word) for (_, _, word), p in zip(parts, plain) if p)
+    if n_digits < 4 or not any(spelled) or (sum(spelled) == 1 and (spelled[-1] or spelled[0])):
+        return
+    for k, (start, end, word) in enumerate(parts):
+        if spelled[k]:
+            yield start, end, DIGIT_WORDS[word]
+        elif word[0].isalpha():
+            yield start, end, "+" if word == "plus" else "."
+        elif 0 < k and not word.strip(" -") and not (plain[k - 1] and plain[k + 1]):
+            beside_plain = (plain[k - 1] and spelled[k + 1]) or (spelled[k - 1] and plain[k + 1])
+            yield start, end, " " if beside_plain else ""
+
+
+def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
+    """Each sign of an address that is spelled out or set apart, on both sides of the "at"."""
+    floor = 0
+    for m in ADDRESS_END.finditer(text):
+        before = SPOKEN_BEFORE_AT.search(text, max(floor, m.start() - LONGEST_LOCAL_PART), m.start())
+        if before:
+            yield from ((*dot.span(), ".") for dot in SPOKEN_DOT.finditer(text, *before.span()))
+        if m[1] != "@":
+            yield *m.span(1), "@"
+        yield from ((*dot.span(), ".") for dot in SPOKEN_DOT.finditer(text, m.end(1), m.end()))
+        floor = m.end()
 
 
 def rewrite(text: str) -> Rewritten | None:
@@ -120,7 +150,7 @@ def rewrite(text: str) -> Rewritten | None:
         out.replace(edits)
     if edits := [(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(out.text)]:
         out.replace(edits)
-    if edits := [(m.start() - 1 + s.start(), m.start() - 1 + s.end(), "@" if s[1] else ".") for m in SPOKEN_ADDRESS.finditer(out.text) for s in SPOKEN_SIGN.finditer(" " + m.group())]:
+    if edits := list(_address_edits(out.text)):
         out.replace(edits)
     return out if plain != text or not isinstance(out.starts, range) else None
 
