@@ -188,6 +188,13 @@ def _links_of_groups(rows: pd.DataFrame, radius: int) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
+def _components(found: DataFrame, radius: int, first: F.Column) -> DataFrame:
+    """Per distinct fingerprint of ``found``: its component, and ``first`` aggregated over its rows."""
+    distinct = found.groupBy("fingerprint").agg(first.alias("first"))
+    linked = connected_components(near_links(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -199,21 +206,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, do
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "simhash")
     fingerprints(docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text")), shingle_words).select("doc_id", "fingerprint").write.parquet(f"{folder}/fingerprints")
     found = spark.read.schema("doc_id long, fingerprint long").parquet(f"{folder}/fingerprints")
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = connected_components(near_links(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    groups = _components(found, radius, F.min("doc_id"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = groups.join(firsts, "component").select("fingerprint", "component_id")
     return found.join(labels, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that remain when one document of each group stays: that with the smallest id.
+    """The rows of ``docs`` that remain when one row of each group stays: that with the smallest id, of these the smallest text hash.
 
-    Of repeated rows one stays. Rows without an id can't be told apart from
-    their copies by it; they all stay.
+    A row without an id stays only where no row of its group has one.
     """
-    groups = near_duplicates(docs, shingle_words, radius, doc_id, text)
-    stay = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__stays")).distinct()
-    named = docs.join(stay, docs[doc_id] == stay["__stays"], "left_semi").dropDuplicates([doc_id, text])
-    return named.unionByName(docs.where(docs[doc_id].isNull()))
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "simhash")
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("text_hash"))
+    fingerprints(rows, shingle_words).drop("text").write.parquet(f"{folder}/fingerprints")
+    found = spark.read.schema("doc_id long, text_hash long, fingerprint long").parquet(f"{folder}/fingerprints")
+    groups = _components(found, radius, F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")))
+    stay = groups.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__hash"))
+    same = docs[doc_id].cast("long").eqNullSafe(stay["__id"]) & (F.xxhash64(docs[text]) == stay["__hash"])
+    return docs.join(stay, same, "left_semi").dropDuplicates([doc_id, text])

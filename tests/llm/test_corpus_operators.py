@@ -96,6 +96,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_one_row_of_a_group_stays_without_unique_ids(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(None, text), (None, text), (7, "other words stand in this text"), (None, "other words stand in this text"), (8, "Some more words of a text"), (8, "some more words of a text")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, text), (7, rows[2][1]), (8, rows[5][1])]
+
+
 def test_languages_of_held_out_texts(spark):
     pick = random.Random(9)
     spoken = {"en": "the of and to in is that for it was on with as by from house river stone".split(), "de": "der die und das nicht mit ein auch sich werden haus fluss über schön stein".split()}
