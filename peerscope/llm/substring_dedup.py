@@ -1,11 +1,9 @@
-"""Removal of repeated passages by a relative Lempel-Ziv parse of the corpus.
-
-The corpus is cut into reference blocks. Each block's phrases, all runs of
-``length`` words, are indexed by hash, and every document is parsed against
-the indexes of all blocks: a factor goes on for as long as the next phrase
-also begins earlier in the corpus. Every phrase is looked up, those across
-the boundary of two factors too, so what a greedy parse would cut in two is
-found whole. Words inside factors of at least ``length`` words are removed.
+"""Removal of repeated passages by hashes of all runs of ``length`` words.
+
+The corpus is cut into blocks. The phrases of each, all runs of ``length``
+words, are hashed and matched with those of all other blocks. A factor is a
+passage whose phrases all begin earlier in the corpus too, at one place or at
+several; the words inside factors are removed.
 
 Blocks never meet pairwise. Equal phrases meet by hash, in two rounds. Each
 phrase has an anchor, the smallest hash of its short word groups, which equal
