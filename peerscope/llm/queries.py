@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import bpe, credentials, language, mixing, pii, quality, simhash, substring_dedup, token_files, top_products
+from peerscope.llm import bpe, collocations, credentials, language, mixing, pii, quality, shingle_join, simhash, substring_dedup, token_files, top_products
 from peerscope.session import run_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -79,3 +79,13 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others, in steps of 1/1024."""
     vectors = top_products.quantized(spark.read.parquet(f"{tables}/embeddings.parquet"), scale=1024)
     return top_products.top_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that stand together most, out of those found ten times."""
+    return collocations.mine_collocations(read_documents(spark, tables), top=2000, min_count=10, inside_percent=50)
+
+
+def similar_shingle_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their 4-word shingles."""
+    return shingle_join.shingle_groups(read_documents(spark, tables), words=4, percent=85)
