@@ -10,16 +10,20 @@ they wrote, read back.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.plans import audits, catalog, changes, marts, reports, requests, slices
 from peerscope.plans.inputs import Inputs
+from peerscope.plans.incremental import incremental_refresh as refresh_marts
+from peerscope.plans.refresh import MART_ORDER
 from peerscope.plans.refresh import full_refresh as run_full_refresh
 from peerscope.session import run_dir
 from peerscope.sources import headers as header_ops
 from peerscope.sources.ingest import current_panel, panel_as_of
+from peerscope.sources.releases import current_release, open_table
 from peerscope.sources.sinks import read_table_if_present, write_table
 from peerscope.sources.tables import scan, table_path
 from peerscope.streaming import upsert
@@ -90,6 +94,25 @@ def full_refresh(spark: SparkSession, tables_dir: str, target: str | None = None
     return run_full_refresh(spark, _in(spark, tables_dir, "facts"), target or run_dir(spark, "refresh"))
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the marts published in ``store`` up to date with the deliveries; return their rows by mart and period.
+
+    Without a store a fresh one is built first from what was delivered before the latest yearly load.
+    """
+    if store is None:
+        store = run_dir(spark, "store")
+        refresh_marts(Inputs(spark, tables_dir, loaded_before=LATEST_YEARLY_LOAD), store)
+    refresh_marts(_in(spark, tables_dir), store)
+    return published_rows(spark, store)
+
+
+def published_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Rows by mart and period, as a reader of the store finds them."""
+    release = current_release(spark, store)
+    counts = [open_table(spark, store, mart, release=release).groupBy("period").count().select(F.lit(mart).alias("mart"), "period", F.col("count").alias("rows")) for mart in MART_ORDER]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- marts
 
 def entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
