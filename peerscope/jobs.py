@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.plans import audits, catalog, changes, marts, reports, requests, slices
+from peerscope.plans import audits, catalog, changes, marts, reports, requests, search, slices
 from peerscope.plans.inputs import Inputs
 from peerscope.plans.incremental import incremental_refresh as refresh_marts
 from peerscope.plans.refresh import MART_ORDER
@@ -277,6 +277,17 @@ def name_fold_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.name_fold_keys(_in(spark, tables_dir).panel)
 
 
+def name_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entity that users may have meant while they typed the names of their stored requests."""
+    i = _in(spark, tables_dir)
+    return search.name_search(i.raw("filter_requests"), i.panel)
+
+
+def entity_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names and regions of every entity over time."""
+    return search.entity_register(_in(spark, tables_dir).panel)
+
+
 # ---------------------------------------------------------------- reports
 
 def peer_group_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,10 +512,12 @@ def restatement_report(spark: SparkSession, tables_dir: str, since: str = LATEST
 # ---------------------------------------------------------------- slices of written marts
 
 def _written_mart(spark: SparkSession, tables_dir: str, marts_dir: str | None, build) -> DataFrame:
-    """The mart that ``build`` makes as a refresh wrote it in ``marts_dir``; without a folder it is written first."""
+    """The mart that ``build`` makes as a refresh wrote or published it in ``marts_dir``; without a folder it is written first."""
     if marts_dir is None:
         marts_dir = run_dir(spark, "marts")
         write_table(build(spark, tables_dir), table_path(marts_dir, build.__name__))
+    if current_release(spark, marts_dir):
+        return open_table(spark, marts_dir, build.__name__)
     return scan(spark, marts_dir, build.__name__)
 
 
