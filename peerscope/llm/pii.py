@@ -45,7 +45,10 @@ SPELLED_NUMBER = re.compile(rf"(?i)(?:\bplus[ -]+|\+)?\b{DIGITS}(?:(?:[ ()-]++|\
 NUMBER_PART = re.compile(r"[^\W_]+|[\W_]+")
 BRACKETED = re.compile(rf"(?i)[ ]?[\[({{<][ ]?(?:(at|@)|{DOT_WORD}|\.)[ ]?[\])}}>][ ]?")
 DOT = rf"(?:\.| {DOT_WORD} )"
-ADDRESS_END = re.compile(rf"(?i)(?<=[a-z0-9_%+-])( ?@ ?| at )[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*{DOT}[a-z][a-z0-9-]+(?![a-z0-9-])")
+TOP_DOMAIN = "(?:com|org|net|edu|gov|info|io|eu|de|fr|uk|ch)"  # after a spoken dot, which may be an ordinary word
+ADDRESS_END = re.compile(rf"(?i)(?<=[a-z0-9_%+-])( ?@ ?| at )[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*(?:\.[a-z][a-z0-9-]+| {DOT_WORD} {TOP_DOMAIN})(?![a-z0-9-])")
+MAIL_BEFORE_AT = re.compile(r"(?i)\b(?:e-?mails?|mails?|courriel|correo)\b[^\n]*[^a-z0-9._%+-](?!(?:us|me|him|her|them|you) )[a-z0-9._%+-]+ $")
+MAIL_REACH = 60
 SPOKEN_BEFORE_AT = re.compile(rf"(?i)(?<=[a-z0-9_%+-])(?: {DOT_WORD} [a-z0-9._%+-]+)+$")
 SPOKEN_DOT = re.compile(rf"(?i) {DOT_WORD} ")
 LONGEST_LOCAL_PART = 400  # 64 characters, every other one a dot that is spelled out
@@ -130,10 +133,16 @@ def _number_edits(m: re.Match) -> Iterator[tuple[int, int, str]]:
 
 
 def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
-    """Each sign of an address that is spelled out or set apart, on both sides of the "at"."""
+    """Each sign of an address that is spelled out or set apart, on both sides of the "at".
+
+    A plain "at" is an ordinary word, as in "visit us at example.com". It is
+    taken for the sign only between spoken dots or if mail is mentioned shortly before.
+    """
     floor = 0
     for m in ADDRESS_END.finditer(text):
         before = SPOKEN_BEFORE_AT.search(text, max(floor, m.start() - LONGEST_LOCAL_PART), m.start())
+        if m[1] == " at " and not (before and SPOKEN_DOT.search(text, m.end(1), m.end())) and not MAIL_BEFORE_AT.search(text, max(0, m.start() - MAIL_REACH), m.start() + 1):
+            continue
         if before:
             yield from ((*dot.span(), ".") for dot in SPOKEN_DOT.finditer(text, *before.span()))
         if m[1] != "@":
