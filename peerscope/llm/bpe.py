@@ -19,19 +19,20 @@ import hashlib
 import heapq
 import json
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.units import UnitCache, last_cut, pack, unpack
+from peerscope.llm.units import CACHED_UNITS, UnitCache, last_cut, pack, unpack
 
 # The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # What continues a piece that has been cut inside: letters, numbers, other signs, or white space but for the one before a word.
 RUNS = tuple(regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"\s+(?!\S)|\s$"))
 BLOCK = 1 << 16
+UNITS_OF_TASK = 150_000
 NO_MERGE = (1 << 60, 0)
 
 
@@ -127,6 +128,10 @@ class MergeList:
         return [i for i in ids if i >= 0]
 
 
+def _unit_ids(merges: MergeList, unit: str) -> bytes:
+    return pack([i for piece in PRE_TOKEN.findall(unit) for i in merges.merge(piece.encode())])
+
+
 class Encoder:
     """Feeds on text and returns the ids that are stable; ``finish`` returns the rest.
 
@@ -135,14 +140,15 @@ class Encoder:
     ``block``, that piece's bytes less the tokens already emitted.
     """
 
-    def __init__(self, merges: MergeList, block: int = BLOCK):
+    def __init__(self, merges: MergeList, block: int = BLOCK, cached_units: int = CACHED_UNITS):
         if any(re.search(r"\s", t) for t in merges.added):
             raise ValueError("added tokens with white space are not supported")
         self.merges, self.block = merges, block
         self.added = re.compile("|".join(map(re.escape, sorted(merges.added, key=len, reverse=True))) or r"(?!)")
         # The end of the text so far may be the beginning of an added token, and two characters decide how a piece splits.
         self.hold = max(map(len, merges.added), default=0) + 2
-        self.units = UnitCache(self._unit)
+        # Without a reference back to the encoder, the cache is freed as soon as the encoder is.
+        self.units = UnitCache(partial(_unit_ids, merges), cached_units)
         self.text, self.open, self.run = "", b"", None
 
     def encode(self, text: str) -> bytes:
@@ -211,9 +217,6 @@ class Encoder:
             ids, self.open = ids[:stable], self.open[done:]
         out.append(pack(ids))
 
-    def _unit(self, unit: str) -> bytes:
-        return pack([i for piece in PRE_TOKEN.findall(unit) for i in self.merges.merge(piece.encode())])
-
 
 class Decoder:
     """Ids to text; the bytes of an unfinished character wait for the next call."""
@@ -236,10 +239,14 @@ class Decoder:
         return text
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _merges(path: str) -> MergeList:
+    return MergeList.from_file(path)
+
+
+@lru_cache(maxsize=1)
 def _coders(path: str) -> tuple[Encoder, Decoder]:
-    merges = MergeList.from_file(path)
-    return Encoder(merges), Decoder(merges)
+    return Encoder(_merges(path)), Decoder(_merges(path))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -248,10 +255,13 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     A null text counts as empty and has no ids. Other columns, repeated rows
     and row order stay as they are; an existing column ``ids`` is replaced.
     """
+    of_task: list[Encoder] = []  # known units go with the task; a worker keeps the merge list only
 
     @F.udf("binary", useArrow=True)
     def encoded(value):
-        return _coders(tokenizer)[0].encode(value or "")
+        if not of_task:
+            of_task.append(Encoder(_merges(tokenizer), cached_units=UNITS_OF_TASK))
+        return of_task[0].encode(value or "")
 
     return docs.withColumn(ids, encoded(docs[text]))
 

@@ -90,11 +90,12 @@ def mix_plan(items: DataFrame, weights: tuple[float, ...] = (1, 2, 3), budget: f
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), budget: float = 1.0, max_repeats: int = 3, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as many times as the mix takes it, with their columns unchanged."""
-    key = F.struct(docs[doc_id].alias("doc_id"), docs[source].alias("source"), word_count(docs[text]).alias("size"))
-    plan = mix_plan(docs.select(key.alias("k")).select("k.*"), weights, budget, max_repeats)
-    plan = plan.where("copies > 0").select(F.struct("doc_id", "source", "size").alias("__taken"), F.col("copies").alias("__copies"))
-    joined = docs.join(plan, key.eqNullSafe(plan["__taken"]))
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__taken", "__copies", "__copy")
+    # The size is a column before anything is joined, so that each text's words are counted once for the plan and once for the join.
+    sized = docs.withColumn("__size", word_count(docs[text]))
+    plan = mix_plan(sized.select(sized[doc_id].alias("doc_id"), sized[source].alias("source"), F.col("__size").alias("size")), weights, budget, max_repeats)
+    plan = plan.where("copies > 0").select(F.col("doc_id").alias("__doc_id"), F.col("source").alias("__source"), F.col("size").alias("__taken"), F.col("copies").alias("__copies"))
+    same = sized[doc_id].eqNullSafe(plan["__doc_id"]) & sized[source].eqNullSafe(plan["__source"]) & (sized["__size"] == plan["__taken"])
+    return sized.join(plan, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*[sized[c] for c in docs.columns])
 
 
 def mix_report(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), budget: float = 1.0, max_repeats: int = 3) -> DataFrame:

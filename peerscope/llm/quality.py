@@ -60,7 +60,9 @@ def with_statistics(docs: DataFrame, text: str = "text", language: str = "lang")
         words = [w.decode() for w in (value or "").encode().split()]
         if not words:
             return 0, 0, 0, 0, 0, None
-        k = number[lang]
+        k = number.get(lang)
+        if k is None:  # all its texts hold only white space that isn't ASCII
+            return len(words), len(value) - sum(map(value.count, SPACES)), 0, duplicate_lines(value), repeated_words(np.unique(words, return_inverse=True)[1]), None
         if k not in scorers:
             scorers[k] = WordScorer([sent.value[k]])
         numbers = scorers[k].numbers(words)
@@ -89,25 +91,24 @@ def perplexity_bands(measured: DataFrame, spreads: float = 5.0) -> DataFrame:
     return bands.select(F.col("language").alias("__language"), (F.col("q")[1] - reach).alias("__lowest"), (F.col("q")[1] + reach).alias("__highest"))
 
 
-def _judged(scored: DataFrame, text: str, language: str, spreads: float, doc_id: str | None) -> tuple[DataFrame, F.Column]:
-    """``scored`` beside its language's band, and the verdict. With ``doc_id``, the statistics are written once and replace the texts."""
+def _judged(scored: DataFrame, spreads: float) -> tuple[DataFrame, F.Column]:
+    """``scored`` (text, lang, quality and more) without its texts beside its language's band, and the verdict. Written once, so that each text is scored once."""
     path = f"{run_dir(scored.sparkSession, 'quality')}/statistics"
-    ids = [scored[doc_id].alias("doc_id")] if doc_id else []
-    scored.select(*ids, scored[language].cast("string").alias("language"), F.xxhash64(scored[text]).alias("text_hash"), "quality").write.parquet(path)
-    measured = scored.sparkSession.read.parquet(path)
-    rows, own = (measured, measured["language"]) if doc_id else (scored, scored[language].cast("string"))
+    scored = scored.withColumns({"language": F.col("lang").cast("string"), "text_hash": F.xxhash64("text")}).drop("text", "lang")
+    scored.write.parquet(path)
+    measured = scored.sparkSession.read.schema(scored.schema).parquet(path)
     bands = perplexity_bands(measured, spreads)
     within = F.coalesce(F.col("quality.log_perplexity").between(F.col("__lowest"), F.col("__highest")), F.lit(False))
-    return rows.join(bands, own.eqNullSafe(bands["__language"])), ~F.expr(BASE_FAILED) & within
+    return measured.join(bands, measured["language"].eqNullSafe(bands["__language"])), ~F.expr(BASE_FAILED) & within
 
 
 def quality_report(docs: DataFrame, spreads: float = 5.0) -> DataFrame:
     """Statistics and verdict of every document (doc_id, text, lang); ``kept`` is false if the base rules or the band reject it."""
-    rows, kept = _judged(with_statistics(docs), "text", "lang", spreads, "doc_id")
+    rows, kept = _judged(with_statistics(docs.select("doc_id", "text", "lang")), spreads)
     return rows.select("doc_id", "quality.*", F.expr(BASE_FAILED).alias("base_failed"), kept.alias("kept"))
 
 
 def keep_good(docs: DataFrame, spreads: float = 5.0) -> DataFrame:
-    """The rows of ``docs`` that ``quality_report`` keeps, with their columns as they are."""
-    rows, kept = _judged(with_statistics(docs), "text", "lang", spreads, None)
-    return rows.where(kept).select(*[rows[c] for c in docs.columns])
+    """The rows of ``docs`` that ``quality_report`` keeps, with their columns as they are, whatever their names."""
+    rows, kept = _judged(with_statistics(docs.select(F.struct("*").alias("row"), "text", "lang")), spreads)
+    return rows.where(kept).select("row.*")

@@ -40,14 +40,14 @@ def last_cut(text: str) -> int:
 class UnitCache(dict):
     """Ids of units by their text without the space before it, each encoded once; emptied when full, to bound memory."""
 
-    def __init__(self, encode_unit: Callable[[str], bytes]):
+    def __init__(self, encode_unit: Callable[[str], bytes], most: int = CACHED_UNITS):
         super().__init__()
-        self.encode_unit = encode_unit
+        self.encode_unit, self.most = encode_unit, most
 
     def __missing__(self, unit: str) -> bytes:
         ids = self.encode_unit(" " + unit)
         if len(unit) <= CACHED_LENGTH:
-            if len(self) >= CACHED_UNITS:
+            if len(self) >= self.most:
                 self.clear()
             self[unit] = ids
         return ids

@@ -202,3 +202,13 @@ def test_top_products_match_brute_force(spark, monkeypatch, spread):
         want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(order)}
     table = top_products.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 1024)
     assert {tuple(r) for r in top_products.top_products(table.where("vec_id % 20 = 0"), table).collect()} == want
+
+
+def test_good_documents_keep_their_columns_and_odd_languages(spark):
+    text = " ".join(f"word{i % 70} and{i % 11}" for i in range(120))
+    rows = [(i, f"{text} {i}", "en", "mine") for i in range(20)] + [(30, "\u00a0", "odd", "mine"), (31, None, None, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality string")
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.quality) for r in kept.collect()} == {(i, "mine") for i in range(20)}
+    assert {r.doc_id for r in quality.quality_report(docs).where("not kept").collect()} == {30, 31}
