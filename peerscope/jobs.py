@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.plans import audits, catalog, changes, marts, reports, requests, search, slices
+from peerscope.plans import audits, catalog, changes, expectations, marts, reports, requests, search, slices
 from peerscope.plans.inputs import Inputs
 from peerscope.plans.incremental import incremental_refresh as refresh_marts
 from peerscope.plans.refresh import MART_ORDER
@@ -283,6 +283,12 @@ def name_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.name_search(i.raw("filter_requests"), i.panel)
 
 
+def expected_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final score that each entity's population leads one to expect, and where the actual one lies."""
+    i = _in(spark, tables_dir, "panel")
+    return expectations.expected_scores(i.panel, i.predictions)
+
+
 def entity_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The names and regions of every entity over time."""
     return search.entity_register(_in(spark, tables_dir).panel)
