@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from peerscope.session import run_dir
 
 BREAKS, BREAK = r"[.,;:!?\n-\r]+", "."  # where phrases end, and the sign put there; no word can be that
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 FIRST_PAIRS, MOST_PAIRS = 1 << 14, 1 << 22  # of a language in the first round, of all in any round
 UNKNOWN = "und"
 WORDS = ["w1", "w2", "w3"]
