@@ -129,7 +129,7 @@ def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current fact with its name, peer means, tie-broken rank and group size."""
-    i = _in(spark, tables_dir, "facts", fact_columns=DETAIL_FACTS)
+    i = _in(spark, tables_dir, fact_columns=DETAIL_FACTS)
     return marts.indicator_detail(i.facts, i.names, i.panel)
 
 
@@ -343,7 +343,7 @@ def region_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entity summary rows in official order per region, with class label and six rank bands."""
     i = _in(spark, tables_dir, "panel")
-    return reports.region_leaderboard(marts.entity_summary(i.panel, i.facts, i.predictions))
+    return reports.region_leaderboard(marts.entity_summary(i.panel, i.facts, i.predictions), i.panel)
 
 
 def entity_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,7 +389,7 @@ def indicator_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator rank, score and raw value per period, with the series' largest group size."""
-    i = _in(spark, tables_dir, "facts", fact_columns=RANKED_FACTS)
+    i = _in(spark, tables_dir, fact_columns=RANKED_FACTS)
     return reports.indicator_rank_trend(marts.indicator_detail(i.facts, i.names, i.panel))
 
 

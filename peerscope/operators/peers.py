@@ -1,12 +1,12 @@
-"""Peer-group statistics: group sizes, competition ranks, ordinals, means.
+"""Peer-group statistics: group sizes, competition ranks, means, medians.
 
 A peer group (period and region, maybe a cut or an indicator) can be very
 large: one region may hold a third of all rows. So nothing here runs a
 window over a whole peer group. Group statistics are aggregations with
 map-side partial aggregation, joined back on the group key (AQE broadcasts
-the small aggregate or splits skewed partitions). Ranks and ordinals are
-computed from counts per distinct sort value: a window runs only over that
-pre-aggregated table, and a row or score window only inside one range.
+the small aggregate or splits skewed partitions). Ranks are computed from
+counts per distinct score: a window runs only over that pre-aggregated
+table, inside one range of scores. Rows are numbered in ``numbering``.
 """
 
 from __future__ import annotations
@@ -57,69 +57,6 @@ def competition_rank(
     return join_keys(df, ranks, [*group, score], "left", [*group])
 
 
-BUCKET_WIDTH = 1024
-
-
-def name_prefix(name: str, length: int = 4) -> Column:
-    """The start of a name: buckets that follow the order of the names."""
-    return F.substring(name, 1, length)
-
-
-def rank_buckets(first: str, second: str | None = None, width: int = BUCKET_WIDTH, name: str | None = None) -> dict[str, Column]:
-    """Range buckets that follow an order starting with integer ranks ``first`` (then ``second``, then ``name``).
-
-    Bucket one is ``first div width`` (null when ``first`` is null); rows
-    with a null ``first`` are split again by ``second div width``. Sorted
-    ascending with nulls last, the buckets follow the row order, and each
-    holds at most ``width`` distinct leading ranks. Rows without any rank are
-    split by the start of their ``name``.
-    """
-    out = {"__b1": F.floor(F.col(first) / width)}
-    if second is not None:
-        out["__b2"] = F.when(F.col(first).isNull(), F.floor(F.col(second) / width))
-    if name is not None:
-        out["__b3"] = F.when(F.coalesce(*[F.col(c) for c in (first, second) if c]).isNull(), name_prefix(name))
-    return out
-
-
-def ordinal(df: DataFrame, group: Sequence[str], order: Sequence[Column], buckets: dict[str, Column], alias: str = "ordinal") -> DataFrame:
-    """Row number 1..n within ``group`` by ``order``, without sorting a whole group.
-
-    ``buckets`` maps names to expressions whose values, sorted ascending with
-    nulls last, follow ``order`` (for example ``rank_buckets``, or a prefix of
-    a text key). Rows are counted per (group, bucket); a window over those
-    counts (a few rows per group) gives each bucket's offset, which is joined
-    back (a broadcast when small); a row window then numbers rows inside one
-    bucket only, so a very large group is spread over many tasks.
-    ``order`` must be total within a group.
-    """
-    names = list(buckets)
-    tagged = df.select("*", *[e.alias(n) for n, e in buckets.items()])
-    tally = tagged.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*group).orderBy(*[F.col(n).asc_nulls_last() for n in names]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tally.select(*group, *names, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
-    joined = join_keys(tagged, offsets, [*group, *names], "left", [*group, *names])
-    inner = Window.partitionBy(*group, *names).orderBy(*order)
-    return joined.withColumn(alias, (F.col("__offset") + F.row_number().over(inner)).cast("long")).drop("__offset", *names)
-
-
-def ordinal_global(df: DataFrame, order: Sequence[Column], bucket: Sequence[str], sub_buckets: dict[str, Column] | None = None, alias: str = "ordinal") -> DataFrame:
-    """Row number over the whole table in ``order``, numbered bucket by bucket.
-
-    ``bucket`` names the leading sort columns (for example period and
-    region); their order is the first ``len(bucket)`` entries of ``order``.
-    The window over bucket counts has no partition but sees one row per
-    bucket. Inside a bucket rows are numbered by ``ordinal`` with
-    ``sub_buckets``.
-    """
-    tally = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy(*order[: len(bucket)]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tally.select(*bucket, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__base"))
-    joined = join_keys(df, offsets, list(bucket), "left", list(bucket))
-    numbered = ordinal(joined, bucket, order[len(bucket):], sub_buckets or {}, "__within")
-    return numbered.withColumn(alias, (F.col("__base") + F.col("__within")).cast("long")).drop("__base", "__within")
-
-
 def means(df: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataFrame:
     """Mean of non-null values per group: ``{alias: column}``."""
     return df.groupBy(*group).agg(*[F.avg(c).alias(a) for a, c in columns.items()])

@@ -68,7 +68,7 @@ class Inputs:
     @property
     def facts_ingest(self) -> FactsIngest:
         if "facts" not in self._cache:
-            whole = "facts" in self.keep
+            whole = "facts" in self.keep or bool(self.fact_columns)
             delivered = self.raw("indicator_facts")
             if self.fact_columns:
                 used = {*schema.FACTS_KEY, *schema.VERSION, "rank_indicator", "rank_dimension", *self.fact_columns}

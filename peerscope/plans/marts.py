@@ -15,7 +15,8 @@ from peerscope import schema
 from peerscope.functions.classes import class_status
 from peerscope.functions.text import has_text, region_code, trim_ws
 from peerscope.operators.keys import first_per_key, join_keys, per_distinct
-from peerscope.operators.peers import attach, attach_medians, competition_rank, group_sizes, means, ordinal, rank_buckets
+from peerscope.operators.numbering import number_rows
+from peerscope.operators.peers import attach, attach_medians, competition_rank, group_sizes, means
 from peerscope.operators.periods import calendar, previous_observation, with_prev_period
 
 DIMENSIONS = schema.DIMENSIONS
@@ -100,28 +101,17 @@ def indicator_detail(facts: DataFrame, names: DataFrame, panel: DataFrame) -> Da
     """Every current fact with its name, peer means, tie-broken rank and group size.
 
     The tie-broken rank orders a peer group by indicator rank, dimension
-    rank, name and id (ascending, nulls last); it is numbered per range
-    bucket of the ranks, so no task sorts a whole peer group. Columns that
-    are only passed through may be missing from ``facts``.
+    rank, name and id (ascending, nulls last). Numbering writes the facts, so
+    they are computed once for all that follows. Columns that are only passed
+    through may be missing from ``facts``.
     """
     peer = ["period", "region", "dimension", "indicator"]
-    named = join_keys(facts, names, ["indicator"], "left")
+    order = [F.col(c).asc_nulls_last() for c in ("rank_indicator", "rank_dimension", "entity", "entity_id")]
+    ranked = number_rows(facts, order, peer, "rank_tiebroken")
+    named = join_keys(ranked, names, ["indicator"], "left")
     named = named.withColumn("indicator_name", F.coalesce("indicator_name", F.lit("")))
-    stats = means(facts, peer, {"peer_mean_score": "score_indicator", "peer_mean_raw": "raw_value"})
-    out = attach(named, stats, peer)
-    out = ordinal(
-        out,
-        peer,
-        [
-            F.col("rank_indicator").asc_nulls_last(),
-            F.col("rank_dimension").asc_nulls_last(),
-            F.col("entity").asc_nulls_last(),
-            F.col("entity_id").asc_nulls_last(),
-        ],
-        rank_buckets("rank_indicator", "rank_dimension", name="entity"),
-        "rank_tiebroken",
-    )
-    out = attach(out, group_sizes(panel), ["period", "region"])
+    stats = means(ranked, peer, {"peer_mean_score": "score_indicator", "peer_mean_raw": "raw_value"})
+    out = attach(attach(named, stats, peer), group_sizes(panel), ["period", "region"])
     columns = [
         "entity_id", "entity", "period", "region", "subregion", "dimension", "indicator", "indicator_name",
         "score_indicator", "rank_indicator", "rank_tiebroken", "score_dimension", "rank_dimension",

@@ -9,7 +9,7 @@ back, so a very large region never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscope import schema
@@ -17,7 +17,8 @@ from peerscope.functions.classes import class_label, movement, rank_band
 from peerscope.functions.formatting import num_text, rank_text, value_text
 from peerscope.functions.text import has_text, natural_key, region_code, sort_key, trim_ws
 from peerscope.operators.keys import join_keys, per_distinct
-from peerscope.operators.peers import attach, attach_medians, exact_median, group_sizes, name_prefix, ordinal, ordinal_global, rank_buckets
+from peerscope.operators.numbering import number_rows
+from peerscope.operators.peers import attach, attach_medians, exact_median, group_sizes
 from peerscope.operators.periods import calendar, with_prev_period
 from peerscope.plans.catalog import scaled_facts
 from peerscope.plans.marts import dimension_blocks, dimension_history
@@ -32,16 +33,14 @@ def ranking_scan(panel: DataFrame) -> DataFrame:
     """Named panel rows in presentation order, numbered 1..n.
 
     Order: period descending, then region, official rank, name and id
-    ascending, nulls last. Rows are numbered per (period, region) bucket and
-    per rank range inside it, so no task sorts the whole table.
+    ascending, nulls last.
     """
     named = panel.where(F.col("entity").isNotNull())
     order = [
         F.col("period").desc_nulls_last(), F.col("region").asc_nulls_last(), F.col("rank_region").asc_nulls_last(),
         F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last(),
     ]
-    out = ordinal_global(named, order, ["period", "region"], rank_buckets("rank_region", name="entity"))
-    return out.select(*PANEL_OUT[:13], "ordinal")
+    return number_rows(named.select(*PANEL_OUT[:13]), order)
 
 
 def blank_subregion_filter(panel: DataFrame) -> DataFrame:
@@ -90,28 +89,27 @@ def latest_five_periods(panel: DataFrame, k: int = 5) -> DataFrame:
 def filter_domains(panel: DataFrame) -> DataFrame:
     """Choice lists of the filters, each numbered in display order.
 
-    Every list is numbered over distinct values. The entity list is numbered
-    per name-prefix bucket, since one region may hold very many names.
+    Every panel row offers one choice to each list. The distinct ones of all
+    lists are numbered together, so the panel is read once. Periods form one
+    list, newest first; the other lists belong to a period, or to a period
+    and region, and follow the text, regions by their number first.
     """
-    periods = panel.select("period").where(F.col("period").isNotNull()).distinct()
-    period_dom = periods.select(
-        F.lit("period").alias("domain"), "period", F.lit(None).cast("string").alias("region"), F.col("period").cast("string").alias("value"),
-        F.row_number().over(Window.orderBy(F.col("period").desc())).cast("long").alias("ordinal"),
-    )
-    regions = panel.select("period", "region").where(F.col("region").isNotNull()).distinct()
-    region_dom = regions.select(
-        F.lit("region").alias("domain"), "period", F.col("region"), F.col("region").alias("value"),
-        F.row_number().over(Window.partitionBy("period").orderBy(natural_key(F.col("region")), F.col("region"))).cast("long").alias("ordinal"),
-    ).select("domain", "period", F.lit(None).cast("string").alias("region"), "value", "ordinal")
-    subs = panel.select("period", "region", "subregion").where(F.col("subregion").isNotNull() & (F.col("subregion") != "")).distinct()
-    sub_dom = subs.select(
-        F.lit("subregion").alias("domain"), "period", "region", F.col("subregion").alias("value"),
-        F.row_number().over(Window.partitionBy("period", "region").orderBy("subregion")).cast("long").alias("ordinal"),
+    def choice(domain: str, value: Column, listed: Column, region: Column = F.lit(None).cast("string"), first: Column = F.lit(0)) -> Column:
+        return F.struct(
+            F.lit(domain).alias("domain"), F.col("period"), region.alias("region"), value.cast("string").alias("value"),
+            listed.cast("long").alias("__listed"), first.cast("long").alias("__first"),
+        )
+
+    period, region, subregion = F.col("period"), F.col("region"), F.col("subregion")
+    choices = F.array(
+        choice("period", period, F.lit(None), first=-period),
+        choice("region", region, period, first=natural_key(region)),
+        choice("subregion", F.when(subregion != "", subregion), period, region),
+        choice("entity", F.col("entity"), period, region),
     )
-    names = panel.select("period", "region", F.col("entity").alias("value")).where(F.col("value").isNotNull()).distinct()
-    name_dom = ordinal(names, ["period", "region"], [F.col("value").asc()], {"__prefix": name_prefix("value")}, "ordinal")
-    name_dom = name_dom.select(F.lit("entity").alias("domain"), "period", "region", "value", "ordinal")
-    return period_dom.unionByName(region_dom).unionByName(sub_dom).unionByName(name_dom)
+    offered = panel.select(F.inline(choices)).where(F.col("value").isNotNull()).distinct()
+    numbered = number_rows(offered, [F.col("__first").asc(), F.col("value").asc()], ["domain", "__listed", "region"])
+    return numbered.select("domain", "period", "region", "value", "ordinal")
 
 
 # ---------------------------------------------------------------- regional views
@@ -134,10 +132,14 @@ def overview_totals(panel: DataFrame) -> DataFrame:
     return join_keys(per_region, subs, ["period"], "left", ["period"]).select("period", "regions", "entities", "subregions")
 
 
-def region_leaderboard(summary: DataFrame) -> DataFrame:
-    """Entity summary rows in official order per region, with class label and six rank bands."""
+def region_leaderboard(summary: DataFrame, panel: DataFrame) -> DataFrame:
+    """Entity summary rows in official order per region, with class label and six rank bands.
+
+    The order needs the panel only, so its few key columns are sorted instead of the summary.
+    """
     order = [F.col("rank_region").asc_nulls_last(), F.col("entity").asc_nulls_last(), F.col("entity_id").asc_nulls_last()]
-    ranked = ordinal(summary, ["period", "region"], order, rank_buckets("rank_region", name="entity"), "ordinal")
+    places = number_rows(panel.select("entity_id", "entity", "period", "region", "rank_region"), order, ["period", "region"])
+    ranked = join_keys(summary, places.select("entity_id", "period", "ordinal"), ["entity_id", "period"], "inner")
     ranked = per_distinct(ranked, "size_class", class_label, "class_label")
     return ranked.select(
         "entity_id", "entity", "period", "region", "subregion", "ordinal", "rank_region", "class_label",

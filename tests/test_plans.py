@@ -69,3 +69,10 @@ def test_reports_copy_only_the_fact_columns_they_use(spark, small_dir):
     for name in ("unit_scaling", "report_formatting"):
         read = scans(getattr(jobs, name)(spark, small_dir))
         assert read and all("score_dimension" not in s and "current-" not in s for s in read), name
+
+
+def test_numbered_reports_compute_the_panel_once(spark, small_dir):
+    for name in ("ranking_scan", "filter_domains", "indicator_detail"):
+        read = [s for s in scans(getattr(jobs, name)(spark, small_dir)) if "panel_scores" in s or "indicator_facts" in s]
+        # What is left is the group size of the indicator detail, which comes from the panel.
+        assert len(read) == (name == "indicator_detail"), (name, read)

@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from peerscope.operators.keys import latest_per_key
-from peerscope.operators.peers import competition_rank, ordinal, rank_buckets
+from peerscope.operators.numbering import number_rows
+from peerscope.operators.peers import competition_rank
 
 rows_strategy = st.lists(
     st.tuples(
@@ -25,12 +26,14 @@ rows_strategy = st.lists(
 
 @settings(max_examples=12, deadline=None)
 @given(rows_strategy)
-def test_bucketed_ordinal_equals_row_number(spark, rows):
+def test_numbering_equals_row_number(spark, rows):
     df = spark.createDataFrame(rows, "g string, a long, b long, id long").repartition(3)
     order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last(), F.col("id").asc()]
-    got = {r.id: r.ordinal for r in ordinal(df, ["g"], order, rank_buckets("a", "b", width=7)).collect()}
-    want = {r.id: r.n for r in df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("n")).collect()}
-    assert got == want
+    for group in (["g"], []):
+        got = {r.id: r.ordinal for r in number_rows(df, order, group).collect()}
+        want = {r.id: r.n for r in df.select("id", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).alias("n")).collect()}
+        assert got == want
+    assert number_rows(df.limit(0), order).count() == 0
 
 
 @settings(max_examples=12, deadline=None)
@@ -86,11 +89,16 @@ def test_exact_median_matches_spark_median(spark, rows):
         assert got[g][1] == n and abs(got[g][0] - m) <= 1e-9 * max(1.0, abs(m)), (g, got[g], m)
 
 
-def test_rows_without_a_rank_are_numbered_by_start_of_name(spark):
-    names = [None, "Água Boa", "São João", "São José", "São José", "Sa", "zeta", "Alto"]
-    df = spark.createDataFrame([("g", None if i % 4 else 5, n, i) for i, n in enumerate(names * 3)], "g string, a long, name string, id long")
-    order = [F.col("a").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc()]
-    buckets = rank_buckets("a", name="name")
-    assert df.select(*buckets.values()).distinct().count() > 5
-    got = {r.id: r.ordinal for r in ordinal(df, ["g"], order, buckets).collect()}
-    assert got == {r.id: r.n for r in df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("n")).collect()}
+def test_one_rank_shared_by_half_a_group_is_spread(spark):
+    names = [None, "Água Boa", "São João", "São José", "Sa", "zeta", "Alto"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(40_000).select(F.lit("g").alias("g"), F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id") % 900).alias("a"), F.element_at(F.lit(names), (F.col("id") % 7 + 1).cast("int")).alias("name"), "id")
+        order = [F.col("a").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc()]
+        got = number_rows(rows, order, ["g"])
+        tied = [spark.read.parquet(f).where("a = 5").count() for f in got.inputFiles()]
+        assert sum(tied) > 20_000 and max(tied) < 10_000
+        want = rows.withColumn("ordinal", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
+        assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
