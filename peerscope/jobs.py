@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.plans import audits, catalog, changes, expectations, marts, reports, requests, search, slices
+from peerscope.plans import audits, catalog, changes, expectations, marts, reports, requests, scoring, search, slices
 from peerscope.plans.inputs import Inputs
 from peerscope.plans.incremental import incremental_refresh as refresh_marts
 from peerscope.plans.refresh import MART_ORDER
@@ -509,6 +509,18 @@ def reweighted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.reweighted_ranking(i.panel, i.facts, i.raw("dimension_weights"))
 
 
+def fact_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and ranks of every indicator and dimension, computed anew from the raw measurements."""
+    i = _in(spark, tables_dir)
+    return scoring.fact_scoring(i.facts, i.catalog, i.raw("dimension_weights"))
+
+
+def pca_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator weights that the scores themselves suggest, beside the published ones."""
+    i = _in(spark, tables_dir)
+    return scoring.pca_weights(i.facts, i.raw("dimension_weights"))
+
+
 def restatement_report(spark: SparkSession, tables_dir: str, since: str = LATEST_YEARLY_LOAD) -> DataFrame:
     """Entity-periods added, and published figures changed, by what was loaded from ``since`` (UTC) on."""
     before, after = Inputs(spark, tables_dir, frozenset({"panel"}), since), _in(spark, tables_dir, "panel")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscope.operators.keys import join_keys
-from peerscope.session import run_dir
+from peerscope.session import written
 
 # ``monotonically_increasing_id`` holds the partition above these bits and the place inside it below.
 PLACE_BITS = 33
@@ -28,10 +28,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     change between counting and numbering, and ``df`` is computed only once.
     ``order`` must be total within a group, but for rows equal in all columns.
     """
-    spark, path = df.sparkSession, run_dir(df.sparkSession, "numbered")
-    placed = df.sort(*group, *order).withColumn("__place", F.monotonically_increasing_id())
-    placed.write.parquet(path)
-    rows = spark.read.schema(placed.schema).parquet(path).withColumn("__part", F.shiftright("__place", PLACE_BITS))
+    rows = written(df.sort(*group, *order).withColumn("__place", F.monotonically_increasing_id()), "numbered")
+    rows = rows.withColumn("__part", F.shiftright("__place", PLACE_BITS))
     parts = rows.groupBy(*group, "__part").agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = parts.select(*group, "__part", (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1 - F.col("__first")).alias("__shift"))
