@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peerscope.sources.sinks import path_exists
-
 SLICE = "__slice"
 NO_PERIOD = "none"
 
@@ -33,25 +31,30 @@ class ReleaseConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Release:
-    """Entry ``number`` of a store's log: the tables of ``version``, with notes for the next run."""
+    """Entry ``number`` of a store's log: the tables of ``version``, with notes for the next run; ``last_version`` is the highest given so far."""
 
     number: int = 0
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    last_version: int = 0
+
+
+def _entries(spark: SparkSession, store: str) -> list[str]:
+    """Files of the log, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(store, "releases"))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(f.getPath()) for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(f for f in found if f.endswith(".json"))
 
 
-def _log(spark: SparkSession, store: str) -> list[Release]:
-    folder = os.path.join(store, "releases")
-    if not path_exists(spark, folder):
-        return []
-    return sorted((Release(**json.loads(r.value)) for r in spark.read.text(folder).collect()), key=lambda r: r.number)
+def _read(spark: SparkSession, files: list[str]) -> list[Release]:
+    return sorted((Release(**json.loads(r.value)) for r in spark.read.text(files).collect()), key=lambda r: r.number) if files else []
 
 
 def current_release(spark: SparkSession, store: str) -> Release | None:
-    """The release that readers see, or None before the first."""
-    log = _log(spark, store)
-    return log[-1] if log else None
+    """The release that readers see, or None before the first. Only the newest entry of the log is read."""
+    return next(iter(_read(spark, _entries(spark, store)[-1:])), None)
 
 
 def open_table(spark: SparkSession, store: str, name: str, periods: Iterable[int | None] | None = None, release: Release | None = None) -> DataFrame:
@@ -59,11 +62,15 @@ def open_table(spark: SparkSession, store: str, name: str, periods: Iterable[int
     release = release or current_release(spark, store)
     if release is None or name not in release.tables:
         raise LookupError(f"no table {name} has been published in {store}")
-    declared = T.StructType.fromJson(release.tables[name]["schema"])
-    slices = release.tables[name]["slices"]
-    wanted = slices if periods is None else [p for p in map(_label, set(periods)) if p in slices]
-    paths = sorted(os.path.join(store, slices[p]) for p in wanted)
-    return spark.read.schema(declared).parquet(*paths) if paths else spark.createDataFrame([], declared)
+    return open_together(spark, store, [name], periods, release)
+
+
+def open_together(spark: SparkSession, store: str, names: list[str], periods: Iterable[int | None] | None, release: Release) -> DataFrame:
+    """The rows of several tables of a release that have the same columns, read in one scan."""
+    declared = T.StructType.fromJson(release.tables[names[0]]["schema"])
+    wanted = None if periods is None else set(map(_label, periods))
+    paths = [os.path.join(store, path) for name in names for p, path in release.tables[name]["slices"].items() if wanted is None or p in wanted]
+    return spark.read.schema(declared).parquet(*sorted(paths)) if paths else spark.createDataFrame([], declared)
 
 
 def _label(period: int | None) -> str:
@@ -74,9 +81,8 @@ class Draft:
     """A release in the making. It begins with the tables of the current one and is seen by no reader before ``publish``."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.spark, self.store, log = spark, store, _log(spark, store)
-        self.base = log[-1] if log else Release()
-        self.last_version = max((r.version for r in log), default=0)
+        self.spark, self.store = spark, store
+        self.base = current_release(spark, store) or Release()
         self.tables, self.notes = dict(self.base.tables), dict(self.base.notes)
 
     def write(self, name: str, df: DataFrame, periods: Iterable[int | None] | None = None) -> None:
@@ -98,18 +104,28 @@ class Draft:
         """The periods that a table has rows of."""
         return {None if p == NO_PERIOD else int(p) for p in self.tables[name]["slices"]}
 
+    def leave_out(self, name: str, periods: Iterable[int | None]) -> None:
+        """Take the slices of ``periods`` out of a table, and the table out of the draft when none is left. Their files stay for earlier releases."""
+        gone = set(map(_label, periods))
+        kept = {p: path for p, path in self.tables[name]["slices"].items() if p not in gone}
+        if kept:
+            self.tables[name] = self.tables[name] | {"slices": kept}
+        else:
+            del self.tables[name]
+
     def publish(self) -> Release:
         """Let readers see all tables of the draft at once."""
-        return _append(self.spark, self.store, Release(self.base.number + 1, self.last_version + 1, self.tables, self.notes))
+        version = self.base.last_version + 1
+        return _append(self.spark, self.store, Release(self.base.number + 1, version, self.tables, self.notes, version))
 
 
 def take_back(spark: SparkSession, store: str, version: int) -> Release:
     """Make an earlier version current again. Its tables are still there, so none is written."""
-    log = _log(spark, store)
+    log = _read(spark, _entries(spark, store))
     earlier = next((r for r in log if r.version == version), None)
     if earlier is None:
         raise LookupError(f"{store} has no version {version}")
-    return _append(spark, store, Release(log[-1].number + 1, version, earlier.tables, earlier.notes))
+    return _append(spark, store, Release(log[-1].number + 1, version, earlier.tables, earlier.notes, log[-1].last_version))
 
 
 def _append(spark: SparkSession, store: str, release: Release) -> Release:

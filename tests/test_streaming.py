@@ -7,11 +7,14 @@ import random
 import shutil
 
 import pytest
+from builders import panel_rows
+from compare import spark_rows, unmatched
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from compare import spark_rows, unmatched
 from peerscope.plans import marts
 from peerscope.sources.ingest import current_facts, current_panel
+from peerscope.sources.releases import current_release
 from peerscope.sources.tables import read_table
 from peerscope.streaming import upsert
 
@@ -91,13 +94,71 @@ def test_fact_stream_matches_ingest_and_quarantine(spark, odd_dir, tmp_path):
     same(upsert.read_quarantine(spark, paths), batch.quarantine)
 
 
-def test_replay_reapplies_a_staged_batch(spark, odd_dir, tmp_path):
-    # A crash after staging batch 0 but before its periods were replaced:
-    # the staged copy is complete and the stored table is missing.
+def test_batch_that_breaks_off_is_unseen_and_read_again(spark, odd_dir, tmp_path, monkeypatch):
     raw = read_table(spark, odd_dir, "panel_scores")
-    paths = upsert.StreamPaths(str(tmp_path / "state"))
-    current_panel(raw).write.parquet(paths.staging(0))
-    landing = str(tmp_path / "landing")
-    deliver(split_into_files(raw.limit(10), str(tmp_path / "staged"), 1, seed=1), landing)
+    paths, landing = upsert.StreamPaths(str(tmp_path / "state")), str(tmp_path / "landing")
+    parts = split_into_files(raw, str(tmp_path / "staged"), 2, seed=1)
+    deliver(parts[:1], landing)
+    run(upsert.start_panel_upsert(spark, landing, paths, with_summary=True))
+    seen = current_panel(spark.read.parquet(parts[0]))
+    deliver(parts[1:], landing)
+    with monkeypatch.context() as broken:
+        broken.setattr(upsert.Draft, "publish", lambda draft: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            upsert.start_panel_upsert(spark, landing, paths, with_summary=True).awaitTermination()
+    same(upsert.read_current_panel(spark, paths), seen)
+    same(upsert.read_summary(spark, paths), marts.region_summary(seen))
+    run(upsert.start_panel_upsert(spark, landing, paths, with_summary=True))
+    same(upsert.read_current_panel(spark, paths), current_panel(raw))
+    same(upsert.read_summary(spark, paths), marts.region_summary(current_panel(raw)))
+
+
+def stored_files(paths: upsert.StreamPaths) -> dict[str, float]:
+    found = [os.path.join(folder, f) for folder, _, files in os.walk(os.path.join(paths.store, "tables")) for f in files if f.endswith(".parquet")]
+    return {f: os.stat(f).st_mtime_ns for f in found}
+
+
+def test_late_row_costs_one_row(spark, odd_dir, tmp_path):
+    raw = read_table(spark, odd_dir, "panel_scores")
+    paths, landing = upsert.StreamPaths(str(tmp_path / "state")), str(tmp_path / "landing")
+    deliver(split_into_files(raw, str(tmp_path / "a"), 1, seed=1), landing)
     run(upsert.start_panel_upsert(spark, landing, paths))
+    before = stored_files(paths)
+    late = raw.where("period = 2019").limit(1).withColumn("loaded_at", F.lit("2026-12-01").cast("timestamp"))
+    deliver(split_into_files(late, str(tmp_path / "b"), 1, seed=1), landing)
+    run(upsert.start_panel_upsert(spark, landing, paths))
+    after = stored_files(paths)
+    new = sorted(set(after) - set(before))
+    assert before.items() <= after.items() and len(new) == 1 and spark.read.parquet(*new).count() == 1
+    same(upsert.read_current_panel(spark, paths), current_panel(raw.union(late)))
+
+
+def test_levels_are_merged_as_batches_arrive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGED_AT", 2)
+    paths, landing = upsert.StreamPaths(str(tmp_path / "state")), str(tmp_path / "landing")
+    # Made-up rows: 2020 comes with every batch, 2021 with the first only.
+    rows = [{"entity_id": k % 3, "period": 2020, "score_final": float(k), "row_no": k} for k in range(7)] + [{"entity_id": 9, "period": 2021}]
+    raw = panel_rows(spark, rows)
+    for k in range(7):
+        raw.where((F.col("row_no") == k) | ((F.col("period") == 2021) & F.lit(k == 0))).coalesce(1).write.mode("append").parquet(landing)
+        run(upsert.start_panel_upsert(spark, landing, paths))
+    release = current_release(spark, paths.store)
+    # Seven batches are 111 in base two: one table on each of three levels.
+    assert {level: len(names) for level, names in upsert.PANEL.levels(t for t, d in release.tables.items() if "2020" in d["slices"]).items()} == {0: 1, 1: 1, 2: 1}
+    assert [list(d["slices"]) for t, d in release.tables.items() if "2021" in d["slices"]] == [["2021"]]
     same(upsert.read_current_panel(spark, paths), current_panel(raw))
+
+
+def test_streams_convert_text_like_the_batch_ingest(spark, tmp_path):
+    paths, landing = upsert.StreamPaths(str(tmp_path / "state")), str(tmp_path / "landing")
+    rows = panel_rows(spark, [{"entity_id": 1, "period": 2020, "score_final": 7.5, "rank_region": 2}])
+    rows.withColumns({"score_final": F.lit("7.5"), "rank_region": F.lit("2.0"), "score_health": F.lit("n/a")}).write.parquet(landing)
+    run(upsert.start_panel_upsert(spark, landing, paths))
+    same(upsert.read_current_panel(spark, paths), rows)
+
+
+def test_stream_may_start_before_the_first_delivery(spark, tmp_path):
+    paths, landing = upsert.StreamPaths(str(tmp_path / "state")), str(tmp_path / "landing")
+    os.makedirs(landing)
+    run(upsert.start_panel_upsert(spark, landing, paths, with_summary=True))
+    assert upsert.read_current_panel(spark, paths).count() == 0 == upsert.read_summary(spark, paths).count()
