@@ -6,6 +6,10 @@ whose k-th best product so far is t, a bucket can only matter if
 cosine a vector in it needs. The higher this local threshold, the more the
 coordinates tell: above ``SHARP`` vectors are ruled out by a few coordinates,
 below it by their length. What is left is verified with its full product.
+
+Every query first meets the bucket of the longest vectors. The scores it finds
+there are its thresholds from then on, and a block of queries is joined only
+with the buckets long enough for one of them.
 """
 
 from __future__ import annotations
@@ -17,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerscope.session import written
+
 BUCKET, QUERY_BLOCK = 2048, 512
 SHARP, FOCUS = 0.7, 4
 PACKED = "longest double, ids binary, vectors binary"
+ASKED = "query_ids binary, queries binary, least binary, needed double"
 FOUND = "query_id long, vec_id long, score long"
 EXACT = 2.0**53
 
@@ -68,10 +75,10 @@ def _unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
 class Search:
     """Best products of one block of queries, kept over the buckets it meets."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, least: np.ndarray | None = None):
         self.ids, self.vectors, self.k = ids, vectors, k
         self.lengths = np.sqrt((vectors**2).sum(axis=1))
-        self.least = np.full(len(ids), -np.inf)
+        self.least = np.full(len(ids), -np.inf) if least is None else least.copy()  # scores below it can't be among the best
         self.best = [np.empty(0, np.int64) for _ in range(3)]  # row of the query, id, score
 
     def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -122,7 +129,33 @@ class Search:
         place = np.arange(len(row)) - np.searchsorted(row, row)
         self.best = [v[place < self.k] for v in (row, other, score)]
         full = place == self.k - 1
-        self.least[row[full]] = score[full]
+        self.least[row[full]] = np.maximum(self.least[row[full]], score[full])
+
+    def needed(self) -> float:
+        """The least length of a vector that can still be among the best of any query."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return float(np.where(self.least > 0, self.least / self.lengths, 0.0).min())
+
+
+def with_thresholds(blocks: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
+    """Blocks of queries with the k-th best scores they have in the bucket of the longest vectors, and the length these ask for."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own, asked, ids, rows = (batch.column(c)[row].as_py() for c in ("query_ids", "queries", "ids", "vectors"))
+                search = Search(*_unpacked(own, asked), k)
+                search.meet(*_unpacked(ids, rows))
+                yield pa.RecordBatch.from_pydict({"query_ids": [own], "queries": [asked], "least": [search.least.tobytes()], "needed": [search.needed()]})
+
+    # A single bucket, whose size is fixed.
+    longest = buckets.orderBy(F.desc("longest"), "ids").limit(1)
+    return blocks.crossJoin(F.broadcast(longest.select("ids", "vectors"))).mapInArrow(ask, ASKED)
+
+
+def pairs_that_matter(asked: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each block of queries with the buckets that can hold one of its best vectors."""
+    return asked.join(buckets, F.col("longest") * (1 + 1e-9) >= F.col("needed")).select("query_ids", "queries", "least", "ids", "vectors")
 
 
 def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -134,19 +167,21 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
     others has all of them. A repeated query counts once.
     """
     blocks = _packed(queries.dropDuplicates(["vec_id"]), QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    buckets = written(_packed(vectors, BUCKET), "buckets")
+    asked = written(with_thresholds(blocks, buckets, k), "asked")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches: dict[bytes, Search] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                own, asked, ids, rows = (batch.column(c)[row].as_py() for c in ("query_ids", "queries", "ids", "vectors"))
+                own, questions, least, ids, rows = (batch.column(c)[row].as_py() for c in ("query_ids", "queries", "least", "ids", "vectors"))
                 if own not in searches:
                     yield from map(_results, searches.values())
-                    searches = {own: Search(*_unpacked(own, asked), k)}
+                    searches = {own: Search(*_unpacked(own, questions), k, np.frombuffer(least))}
                 searches[own].meet(*_unpacked(ids, rows))
         yield from map(_results, searches.values())
 
-    found = blocks.crossJoin(_packed(vectors, BUCKET).select("ids", "vectors")).mapInArrow(search, FOUND)
+    found = pairs_that_matter(asked, buckets).mapInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

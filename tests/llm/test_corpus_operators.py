@@ -204,6 +204,20 @@ def test_top_products_match_brute_force(spark, monkeypatch, spread):
     assert {tuple(r) for r in top_products.top_products(table.where("vec_id % 20 = 0"), table).collect()} == want
 
 
+def test_buckets_too_short_for_a_query_are_never_joined_with_it(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BUCKET", 32)
+    pairs, join = [], top_products.pairs_that_matter
+    monkeypatch.setattr(top_products, "pairs_that_matter", lambda asked, buckets: pairs.append((join(asked, buckets).count(), asked.count() * buckets.count())) or join(asked, buckets))
+    draw = np.random.default_rng(3)
+    vectors = np.floor(1000 * np.abs(draw.normal(size=(640, 4))) * np.where(np.arange(640) < 40, 50, 1)[:, None])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    got = {(r.query_id, r.vec_id) for r in top_products.top_products(table.where("vec_id % 50 = 0"), table, 5).collect()}
+    scores = (vectors @ vectors.T).astype(int)
+    assert got == {(q, i) for q in range(0, 640, 50) for _, i in sorted((-scores[q, i], i) for i in range(640) if i != q)[:5]}
+    (joined, all_pairs), = pairs
+    assert 0 < joined < all_pairs / 3
+
+
 def test_good_documents_keep_their_columns_and_odd_languages(spark):
     text = " ".join(f"word{i % 70} and{i % 11}" for i in range(120))
     rows = [(i, f"{text} {i}", "en", "mine") for i in range(20)] + [(30, "\u00a0", "odd", "mine"), (31, None, None, "mine")]
