@@ -189,3 +189,28 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_rank_matrix_takes_each_cell_from_its_first_source(spark):
+    panel = current_panel(small_panel(spark))
+    facts = current_facts(fact_rows(spark, [
+        {"entity_id": 1, "entity": "A", "period": 2023, "rank_dimension": 3.0, "score_dimension": 5.0},
+        {"entity_id": 2, "entity": "B", "period": 2021, "rank_dimension": 1.0, "score_dimension": 6.0},
+        # Another entity of the same name: its rank stands in where C has none of its own.
+        {"entity_id": 77, "entity": "C", "period": 2023, "rank_dimension": 2.0, "score_dimension": 5.5},
+    ])).facts
+    summary = marts.entity_summary(panel, facts, no_predictions(spark))
+    cells = reports.dimension_rank_matrix(panel, summary, facts, k=2)
+    rows = by(cells, "entity_id", "period", "card")
+    assert {(e, p): r.recency for (e, p, _), r in rows.items()} == {(1, 2023): 1, (1, 2021): 2, (2, 2023): 1, (2, 2021): 2, (3, 2023): 1, (3, 2020): 2, (4, 2023): 1}
+    assert len(rows) == 7 * 7 and cells.count() == len(rows)
+
+    def cell(*key):
+        return tuple(rows[key][c] for c in ("card_order", "rank", "group_size", "band", "source"))
+
+    assert cell(1, 2023, "overall") == (1, 1, 4, "top", "panel")
+    assert cell(3, 2020, "overall") == (1, 3, 3, "low", "panel")
+    assert cell(1, 2023, "education") == (2, 3, 4, "mid", "summary")
+    assert cell(2, 2021, "education") == (2, 1, 2, "good", "summary")
+    assert cell(3, 2023, "education") == (2, 2, 4, "good", "facts")
+    assert cell(4, 2023, "overall")[1:] == (None, 4, "neutral", None) == cell(1, 2023, "health")[1:]
