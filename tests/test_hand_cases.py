@@ -10,7 +10,7 @@ from peerscope.functions.classes import class_status, rank_band
 from peerscope.functions.formatting import int_text, rank_text, value_text
 from peerscope.functions.text import natural_key, region_code
 from peerscope.operators.periods import calendar
-from peerscope.plans import audits, marts, reports
+from peerscope.plans import audits, catalog, marts, reports
 from peerscope.sources.headers import normalize_headers
 from peerscope.sources.ingest import current_facts, current_panel
 
@@ -214,3 +214,21 @@ def test_rank_matrix_takes_each_cell_from_its_first_source(spark):
     assert cell(2, 2021, "education") == (2, 1, 2, "good", "summary")
     assert cell(3, 2023, "education") == (2, 2, 4, "good", "facts")
     assert cell(4, 2023, "overall")[1:] == (None, 4, "neutral", None) == cell(1, 2023, "health")[1:]
+
+
+def test_report_text_of_whole_facts(spark):
+    units = [
+        {"indicator": "share ", "unit": " % ", "multiplier": 100.0, "row_no": 1},
+        {"indicator": "Share", "unit": "R$", "multiplier": 1.0, "row_no": 2},
+        {"indicator": "income", "unit": "R$", "row_no": 3},
+    ]
+    facts = current_facts(fact_rows(spark, [
+        {"entity_id": 1, "period": 2023, "indicator": "share", "score_indicator": 2.675, "rank_indicator": 3.0, "raw_value": 0.4567},
+        {"entity_id": 2, "period": 2023, "indicator": "income", "score_indicator": 10.0, "rank_indicator": 1200.0, "raw_value": 1234.5},
+        {"entity_id": 3, "period": 2023, "indicator": "income", "score_indicator": float("nan")},
+        {"entity_id": 4, "period": 2023, "indicator": "unlisted", "raw_value": -1234567.891},
+    ])).facts
+    text = catalog.report_formatting(facts, rows_df(spark, schema.CATALOG, units))
+    assert {r.entity_id: (r.score_text, r.rank_text, r.value_text) for r in text.collect()} == {
+        1: ("2,67", "3º", "45,67%"), 2: ("10,00", "1200º", "R$ 1.234,50"), 3: ("-", "-", "-"), 4: ("-", "-", "-1.234.567,89"),
+    }
