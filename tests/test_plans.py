@@ -76,3 +76,11 @@ def test_numbered_reports_compute_the_panel_once(spark, small_dir):
         read = [s for s in scans(getattr(jobs, name)(spark, small_dir)) if "panel_scores" in s or "indicator_facts" in s]
         # What is left is the group size of the indicator detail, which comes from the panel.
         assert len(read) == (name == "indicator_detail"), (name, read)
+
+
+def test_versions_are_chosen_after_one_shuffle_by_entity(spark, small_dir):
+    """Nothing is sorted before the shuffle, where a task holds as many rows as its file has."""
+    lines = plan_text(Inputs(spark, small_dir).facts).split("\n")
+    moved = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(moved) == 1 and "hashpartitioning(entity_id" in lines[moved[0]] and "period" not in lines[moved[0]]
+    assert not any("Aggregate" in line or "Sort" in line for line in lines[moved[0] :])
