@@ -84,3 +84,9 @@ def test_versions_are_chosen_after_one_shuffle_by_entity(spark, small_dir):
     moved = [i for i, line in enumerate(lines) if "Exchange" in line]
     assert len(moved) == 1 and "hashpartitioning(entity_id" in lines[moved[0]] and "period" not in lines[moved[0]]
     assert not any("Aggregate" in line or "Sort" in line for line in lines[moved[0] :])
+
+
+def test_medians_shuffle_only_values_near_the_middle(spark, small_dir):
+    """The ranges in the middle come to the values, so that all others are left out before the shuffle."""
+    text = plan_text(jobs.indicator_peer_medians(spark, small_dir))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
