@@ -86,6 +86,12 @@ def test_versions_are_chosen_after_one_shuffle_by_entity(spark, small_dir):
     assert not any("Aggregate" in line or "Sort" in line for line in lines[moved[0] :])
 
 
+def test_group_statistics_come_to_the_rows(spark, small_dir):
+    """The indicator detail joins names, means and sizes without shuffling the facts again."""
+    detail = jobs.indicator_detail(spark, small_dir)
+    assert "SortMergeJoin" not in plan_text(detail) and "ShuffledHashJoin" not in plan_text(detail)
+
+
 def test_medians_shuffle_only_values_near_the_middle(spark, small_dir):
     """The ranges in the middle come to the values, so that all others are left out before the shuffle."""
     text = plan_text(jobs.indicator_peer_medians(spark, small_dir))
