@@ -1,10 +1,13 @@
-"""How large tables are dealt out to tasks."""
+"""How large tables are dealt out to tasks, and ranks that move each row once."""
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from peerscope.operators import keys
+from peerscope.operators.numbering import rank_rows
 
 
 def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
@@ -13,3 +16,12 @@ def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     chosen = keys.latest_per_key(rows, ["k"], ("v", "id"))
     assert chosen.rdd.getNumPartitions() == 100
     assert {(r.k, r.id) for r in chosen.collect()} == {(k, k + 1500) for k in range(500)}
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=40), st.sampled_from([None, 0.1, 1e-9]))
+def test_rank_is_one_plus_strictly_better(spark, rows, unit):
+    data = [(g, s if s is None or unit is None else s * unit, i) for i, (g, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, f"g string, s {'long' if unit is None else 'double'}, i long").repartition(3)
+    got = {r.i: r.rank for r in rank_rows(df, "s", ["g"]).collect()}
+    assert got == {i: None if s is None else 1 + sum(1 for h, t, _ in data if h == g and t is not None and t > s) for g, s, i in data}
