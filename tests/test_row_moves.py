@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from peerscope.operators import keys
 from peerscope.operators.numbering import rank_rows
+from peerscope.plans import reports
+from tests.builders import panel_rows
 
 
 def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
@@ -25,3 +27,21 @@ def test_rank_is_one_plus_strictly_better(spark, rows, unit):
     df = spark.createDataFrame(data, f"g string, s {'long' if unit is None else 'double'}, i long").repartition(3)
     got = {r.i: r.rank for r in rank_rows(df, "s", ["g"]).collect()}
     assert got == {i: None if s is None else 1 + sum(1 for h, t, _ in data if h == g and t is not None and t > s) for g, s, i in data}
+
+
+def test_matrix_cells_are_not_shuffled_once_unfolded(spark):
+    panel = panel_rows(spark, [{"entity_id": 1, "entity": "A", "period": p} for p in (2021, 2022, 2023)])
+    detail = spark.createDataFrame(
+        [(1, "RF 1 - Norte", "health", i, p, r, 9) for i, p, r in (("b", 2021, 4), ("a", 2021, 3), ("a", 2022, 2), (None, 2023, 1))],
+        "entity_id long, region string, dimension string, indicator string, period long, rank_tiebroken long, group_size long",
+    )
+    labels = spark.createDataFrame([("a", "Zeta"), ("b", "Alfa")], "indicator string, label string")
+    matrix = reports.indicator_rank_matrix(panel, detail, labels, k=2)
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan[: plan.index("Generate")]
+    got = sorted(((r.selected_period, r.row_order, r.indicator, r.period, r.recency, r.rank_tiebroken) for r in matrix.collect()), key=lambda r: r[:4])
+    lines = {2021: ["b", "a"], 2022: ["a"], 2023: ["b", "a"]}
+    ranks = {("a", 2022): 2}
+    assert got == sorted(
+        (((s, n + 1, i, p, 2024 - p, ranks.get((i, p))) for s, shown in lines.items() for n, i in enumerate(shown) for p in (2023, 2022))), key=lambda r: r[:4]
+    )
