@@ -20,6 +20,13 @@ def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     assert {(r.k, r.id) for r in chosen.collect()} == {(k, k + 1500) for k in range(500)}
 
 
+def test_rows_go_straight_to_their_tasks_until_these_are_full(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(keys, "DIRECT_TASKS", 20)
+    monkeypatch.setattr(keys, "MOST_ROWS_A_TASK", 50)
+    assert [keys.dealt_out(spark.range(n), "id").rdd.getNumPartitions() for n in (150, 500, 2000)] == [15, 20, 40]
+
+
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=40), st.sampled_from([None, 0.1, 1e-9]))
 def test_rank_is_one_plus_strictly_better(spark, rows, unit):
