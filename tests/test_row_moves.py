@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peerscope.operators import keys
 from peerscope.operators.numbering import rank_rows
-from peerscope.plans import reports
+from peerscope.plans import audits, reports
 from tests.builders import panel_rows
 
 
@@ -27,6 +27,14 @@ def test_rows_go_straight_to_their_tasks_until_these_are_full(spark, monkeypatch
     assert [keys.dealt_out(spark.range(n), "id").rdd.getNumPartitions() for n in (150, 500, 2000)] == [15, 20, 40]
 
 
+def test_delivered_rows_are_moved_once_for_all_figures(spark):
+    panel = panel_rows(spark, [{"entity_id": 1, "entity": "A", "period": p, "score_final": s, "row_no": n} for p, s, n in ((2021, 1.0, 1), (2021, 1.0, 1), (2021, 2.0, 2), (2022, float("nan"), 3))])
+    found = audits._delivery_profile(panel, "panel_scores", ["entity_id", "period"], "score_final")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    got = {r.period: (r.rows, r.repeated_rows, r.revised_keys, r.nan_cells, r.null_scores) for r in found.collect()}
+    assert got == {2021: (3, 1, 1, 0, 0), 2022: (1, 0, 0, 1, 1)}
+
+
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=40), st.sampled_from([None, 0.1, 1e-9]))
 def test_rank_is_one_plus_strictly_better(spark, rows, unit):
