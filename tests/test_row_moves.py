@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from peerscope.operators import keys
 from peerscope.operators.numbering import rank_rows
 from peerscope.plans import audits, reports
+from peerscope.session import written
 from tests.builders import panel_rows
 
 
@@ -35,6 +38,19 @@ def test_delivered_rows_are_moved_once_for_all_figures(spark):
     assert got == {2021: (3, 1, 1, 0, 0), 2022: (1, 0, 0, 1, 1)}
 
 
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    table = written(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before and table.count() == 1000
+
+
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=40), st.sampled_from([None, 0.1, 1e-9]))
 def test_rank_is_one_plus_strictly_better(spark, rows, unit):
