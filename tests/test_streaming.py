@@ -7,11 +7,12 @@ import random
 import shutil
 
 import pytest
-from builders import panel_rows
+from builders import fact_rows, panel_rows
 from compare import spark_rows, unmatched
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from peerscope import jobs
 from peerscope.plans import marts
 from peerscope.sources.ingest import current_facts, current_panel
 from peerscope.sources.releases import current_release
@@ -94,6 +95,13 @@ def test_fact_stream_matches_ingest_and_quarantine(spark, odd_dir, tmp_path):
     same(upsert.read_quarantine(spark, paths), batch.quarantine)
 
 
+def test_table_of_one_delivery_is_read_as_it_lies(spark, tmp_path):
+    fact_rows(spark, [{"entity_id": 1, "period": p} for p in (2021, 2022, 2022)]).write.parquet(str(tmp_path / "indicator_facts.parquet"))
+    facts = jobs.stream_fact_deliveries(spark, str(tmp_path))
+    assert sorted((r.period, r.row_no) for r in facts.collect()) == [(2021, 1), (2022, 3)]
+    assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_batch_that_breaks_off_is_unseen_and_read_again(spark, odd_dir, tmp_path, monkeypatch):
     raw = read_table(spark, odd_dir, "panel_scores")
     paths, landing = upsert.StreamPaths(str(tmp_path / "state")), str(tmp_path / "landing")
