@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from peerscope.operators import keys
 from peerscope.operators.numbering import rank_rows
-from peerscope.plans import audits, reports
+from peerscope.plans import audits, changes, reports
 from peerscope.session import written
-from tests.builders import panel_rows
+from peerscope.sources.ingest import choose_fact_versions, split_fact_versions
+from tests.builders import fact_rows, panel_rows
 
 
 def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
@@ -76,3 +77,12 @@ def test_matrix_cells_are_not_shuffled_once_unfolded(spark):
     assert got == sorted(
         (((s, n + 1, i, p, 2024 - p, ranks.get((i, p))) for s, shown in lines.items() for n, i in enumerate(shown) for p in (2023, 2022))), key=lambda r: r[:4]
     )
+
+
+def test_drivers_are_found_where_the_versions_were_chosen(spark):
+    scores = ((2019, "Beds", 2.0), (2020, "rate", None), (2021, "beds", 4.0), (2022, "beds", 1.0), (2022, None, 3.0))
+    delivered = fact_rows(spark, [{"entity_id": 1, "period": p, "indicator": i, "score_indicator": s} for p, i, s in scores])
+    drivers = changes.movement_drivers(split_fact_versions(choose_fact_versions(delivered, True)).facts, delivered)
+    plan = drivers._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert [(r.period, r.slug, r.prev_period, r.score_change) for r in drivers.collect()] == [(2022, "beds", 2021, -3.0)]
