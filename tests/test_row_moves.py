@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from peerscope.operators import keys
 from peerscope.operators.numbering import rank_rows
-from peerscope.plans import audits, changes, reports
+from peerscope.plans import audits, changes, marts, reports
 from peerscope.session import written
 from peerscope.sources.ingest import choose_fact_versions, split_fact_versions
 from tests.builders import fact_rows, panel_rows
@@ -86,3 +86,14 @@ def test_drivers_are_found_where_the_versions_were_chosen(spark):
     plan = drivers._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
     assert [(r.period, r.slug, r.prev_period, r.score_change) for r in drivers.collect()] == [(2022, "beds", 2021, -3.0)]
+
+
+def test_flagged_rows_alone_give_every_block(spark):
+    made = [(1, 2020, "b", 7, 4.0), (1, 2020, "a", 7, 3.0), (1, 2020, "c", 9, 1.0), (1, 2021, "a", 2, 5.0), (2, 2020, "a", 1, 6.0)]
+    delivered = fact_rows(spark, [{"entity_id": e, "period": p, "indicator": i, "row_no": n, "rank_dimension": r} for e, p, i, n, r in made])
+    facts = marts.with_block_heads(split_fact_versions(choose_fact_versions(delivered, True)).facts)
+    assert facts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    heads = facts.where("block_head")
+    assert heads.count() == 3
+    got = {(r.entity_id, r.period): r.rank_dimension for r in marts.dimension_blocks(heads, ("rank_dimension",)).collect()}
+    assert got == {(1, 2020): 3, (1, 2021): 5, (2, 2020): 6}
