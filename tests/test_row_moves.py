@@ -97,3 +97,13 @@ def test_flagged_rows_alone_give_every_block(spark):
     assert heads.count() == 3
     got = {(r.entity_id, r.period): r.rank_dimension for r in marts.dimension_blocks(heads, ("rank_dimension",)).collect()}
     assert got == {(1, 2020): 3, (1, 2021): 5, (2, 2020): 6}
+
+
+def test_indicators_are_numbered_after_one_shuffle(spark):
+    columns = "entity_id long, period long, dimension string, indicator string, rank_tiebroken long"
+    detail = spark.createDataFrame([(1, 2020, "health", "x", 1), (1, 2020, "health", "y", None), (1, 2020, "health", None, 2)], columns)
+    labels = spark.createDataFrame([("x", "Zinc"), ("y", "Air")], "indicator string, label string")
+    out = reports.current_indicators(detail, labels)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert {tuple(r)[3:] for r in out.collect()} == {("x", "Zinc", 1, 2, False), ("y", "Air", 2, 1, True)}
