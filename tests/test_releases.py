@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from builders import fact_rows, panel_rows
@@ -12,6 +13,7 @@ from peerscope import jobs, schema
 from peerscope.plans.incremental import incremental_refresh
 from peerscope.plans.inputs import Inputs
 from peerscope.plans.refresh import MART_ORDER
+from peerscope.session import shared_dir
 from peerscope.sources.releases import Draft, ReleaseConflict, current_release, open_table, take_back
 
 LATER = dt.datetime(2025, 3, 1)
@@ -95,3 +97,13 @@ def test_late_rows_reach_later_periods(spark, tmp_path):
     assert (summary.prev_period_education, summary.prev_rank_education) == (2015, 7)
     assert open_table(spark, store, "facts_quarantine").count() == 1
     assert_marts_equal_full_build(spark, store, tables)
+
+
+def test_a_refresh_keeps_no_table_that_its_marts_were_built_from(spark, small_dir, tmp_path):
+    def left() -> set[str]:
+        folder = shared_dir(spark).removeprefix("file:")
+        return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+    before = left()
+    incremental_refresh(Inputs(spark, small_dir), str(tmp_path / "store"))
+    assert not left() - before
